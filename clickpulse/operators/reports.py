@@ -275,17 +275,30 @@ def minute_count_anomalies(events: DataFrame, lookback: int = 60, sigmas: float
         "m", "n", (day + 1).alias("_day"), F.lit(True).alias("_halo")
     )
     frame = Window.partitionBy("_day").orderBy("m").rowsBetween(-lookback, -1)
+    big = "decimal(38,0)"
     scored = own.unionByName(halo).select(
         "m",
         "n",
         "_halo",
         F.count(F.lit(1)).over(frame).alias("_k"),
+        F.sum(F.col("n").cast(big)).over(frame).alias("_s"),
+        F.sum((F.col("n") * F.col("n")).cast(big)).over(frame).alias("_q"),
         F.avg("n").over(frame).alias("baseline_mean"),
         F.stddev_pop("n").over(frame).alias("baseline_std"),
     )
+    # The test n > mean + sigmas * std is decided on exact integers, so counts
+    # that sit exactly on the threshold never flip on rounding:
+    # k*n - s > 0 and (k*n - s)^2 > sigmas^2 * (k*q - s^2), k*q - s^2 > 0.
+    k = F.lit(lookback).cast(big)
+    lead = k * F.col("n").cast(big) - F.col("_s")
+    spread = k * F.col("_q") - F.col("_s") * F.col("_s")
+    ratio = F.lit(sigmas * sigmas)
+    over = (lead > 0) & (lead * lead > spread * ratio)
     return scored.filter(
-        ~F.col("_halo")
-        & (F.col("_k") == lookback)
-        & (F.col("baseline_std") > 0)
-        & (F.col("n") > F.col("baseline_mean") + F.lit(sigmas) * F.col("baseline_std"))
-    ).select(_minute_ts(F.col("m")).alias("window_start"), F.col("n").cast("long").alias("event_count"), "baseline_mean", "baseline_std")
+        ~F.col("_halo") & (F.col("_k") == lookback) & (spread > 0) & over
+    ).select(
+        _minute_ts(F.col("m")).alias("window_start"),
+        F.col("n").cast("long").alias("event_count"),
+        "baseline_mean",
+        "baseline_std",
+    )

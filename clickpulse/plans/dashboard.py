@@ -127,3 +127,105 @@ def kpi_snapshot_merge(spark: SparkSession, data_dir: str, snapshot_dir: str | N
                 "window_start", "event_type", "window_end", "event_count", "line_no"
             )
         return result.select("window_start", "event_type", "window_end", "event_count", "line_no")
+
+
+# Reference SQL (DuckDB) for the jobs above, over a view named ``kpi_changelog``.
+LATEST_KPIS_SQL = """
+SELECT window_start, arg_max(window_end, line_no) AS window_end, event_type,
+       arg_max(event_count, line_no) AS event_count
+FROM kpi_changelog GROUP BY window_start, event_type
+"""
+_SNAP = f"snap AS ({LATEST_KPIS_SQL})"
+_ISO_TS = "CAST(strptime({0}, '%Y-%m-%dT%H:%M:%SZ') AS TIMESTAMP)"
+_PARSED = (
+    f"parsed AS (SELECT {_ISO_TS.format('window_start')} AS window_start, "
+    f"{_ISO_TS.format('window_end')} AS window_end, event_type, event_count FROM snap)"
+)
+
+KPI_LOG_SCAN_SQL = "SELECT line_no, batch_id, window_start, window_end, event_type, event_count FROM kpi_changelog"
+
+PARSE_WINDOW_BOUNDS_SQL = """
+SELECT line_no, CAST(try_strptime(window_start, '%Y-%m-%dT%H:%M:%SZ') AS TIMESTAMP) AS window_start,
+       CAST(try_strptime(window_end, '%Y-%m-%dT%H:%M:%SZ') AS TIMESTAMP) AS window_end
+FROM kpi_changelog
+"""
+
+TOTALS_BY_TYPE_SQL = f"WITH {_SNAP} SELECT event_type, sum(event_count)::BIGINT AS total FROM snap GROUP BY event_type"
+
+SHARE_OF_TOTAL_SQL = f"""
+WITH {_SNAP}, t AS (SELECT event_type, sum(event_count)::BIGINT AS total FROM snap GROUP BY event_type)
+SELECT event_type, total, 100.0 * total / sum(total) OVER () AS percent FROM t
+"""
+
+SHARE_LABELS_SQL = f"""
+WITH {_SNAP}, t AS (SELECT event_type, sum(event_count)::BIGINT AS total FROM snap GROUP BY event_type),
+p AS (SELECT event_type, 100.0 * total / sum(total) OVER () AS percent FROM t)
+SELECT event_type, percent,
+       CASE WHEN percent >= 5 THEN printf('%.1f%%', percent) ELSE '' END AS slice_label,
+       event_type || ' (' || printf('%.1f%%', percent) || ')' AS legend
+FROM p
+"""
+
+TYPE_LABELS_SQL = f"""
+WITH {_SNAP}
+SELECT DISTINCT event_type, upper(substr(event_type, 1, 1)) || lower(substr(event_type, 2)) AS label FROM snap
+"""
+
+COUNTS_PIVOT_SQL = f"""
+WITH {_SNAP}, {_PARSED},
+w AS (SELECT DISTINCT window_start FROM parsed), t AS (SELECT DISTINCT event_type FROM parsed)
+SELECT w.window_start, t.event_type, coalesce(p.event_count, 0)::BIGINT AS event_count
+FROM w CROSS JOIN t LEFT JOIN parsed p ON p.window_start = w.window_start AND p.event_type = t.event_type
+"""
+
+CUMULATIVE_COUNTS_SQL = f"""
+WITH {_SNAP}, {_PARSED},
+w AS (SELECT DISTINCT window_start FROM parsed), t AS (SELECT DISTINCT event_type FROM parsed),
+m AS (SELECT w.window_start, t.event_type, coalesce(p.event_count, 0) AS n
+      FROM w CROSS JOIN t LEFT JOIN parsed p ON p.window_start = w.window_start AND p.event_type = t.event_type)
+SELECT window_start, event_type,
+       (sum(n) OVER (PARTITION BY event_type ORDER BY window_start
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))::BIGINT AS running_count
+FROM m
+"""
+
+KPI_TIMELINE_SQL = f"""
+WITH {_SNAP}, {_PARSED}
+SELECT (row_number() OVER (ORDER BY window_start, event_type))::BIGINT AS position,
+       window_start, window_end, event_type, event_count
+FROM parsed
+"""
+
+RECENT_WINDOWS_SQL = f"""
+WITH {_SNAP}, {_PARSED}
+SELECT (row_number() OVER (ORDER BY window_start DESC, event_type))::BIGINT AS rank,
+       window_start, window_end, event_type, event_count
+FROM parsed ORDER BY window_start DESC, event_type LIMIT 20
+"""
+
+KPI_HOURLY_ROLLUP_SQL = f"""
+WITH {_SNAP}, {_PARSED}
+SELECT date_trunc('hour', window_start) AS hour_start, event_type, sum(event_count)::BIGINT AS event_count
+FROM parsed GROUP BY ALL
+"""
+
+RESTART_AUDIT_SQL = """
+WITH l AS (SELECT *, lag(event_count) OVER (PARTITION BY window_start, event_type ORDER BY line_no) AS previous_count
+           FROM kpi_changelog)
+SELECT line_no, batch_id, window_start, event_type, previous_count, event_count FROM l
+WHERE event_count < previous_count
+"""
+
+DUPLICATE_BATCH_AUDIT_SQL = """
+SELECT batch_id, window_start, window_end, event_type, event_count, count(*)::BIGINT AS copies,
+       min(line_no) AS first_line_no
+FROM kpi_changelog GROUP BY batch_id, window_start, window_end, event_type, event_count HAVING count(*) >= 2
+"""
+
+DASHBOARD_REFRESH_SQL = f"WITH {_SNAP}, {_PARSED} SELECT * FROM parsed"
+
+SNAPSHOT_MERGE_SQL = """
+SELECT window_start, event_type, arg_max(window_end, line_no) AS window_end,
+       arg_max(event_count, line_no) AS event_count, max(line_no) AS line_no
+FROM kpi_changelog GROUP BY window_start, event_type
+"""
