@@ -1,9 +1,9 @@
 """The KPI changelog: reading it whole and writing one batch at a time.
 
 Layout written by this library: ``<root>/batch_id=<n>/`` holds the JSON lines
-of micro-batch ``n`` and a ``_SUCCESS`` marker. A batch is written with
-overwrite, so writing it again replaces it instead of appending twice, and an
-empty batch writes nothing.
+of micro-batch ``n``, and ``<root>/_committed`` lists the batches whose write
+finished. A batch is written with overwrite, so writing it again replaces it
+instead of appending twice, and an empty batch writes nothing.
 """
 
 from __future__ import annotations
@@ -59,17 +59,24 @@ def write_batch(batch: DataFrame, root: str, batch_id: int) -> int:
     rows = batch.count()
     if rows == 0:
         return 0
-    batch.select(*KPI_SCHEMA.fieldNames()).write.mode("overwrite").json(f"{root.rstrip('/')}/batch_id={batch_id}")
+    root = root.rstrip("/")
+    batch.select(*KPI_SCHEMA.fieldNames()).write.mode("overwrite").json(f"{root}/batch_id={batch_id}")
+    _mark_committed(batch.sparkSession.createDataFrame([(batch_id,)], "batch_id long"), root)
     return rows
 
 
+def _mark_committed(ids: DataFrame, root: str) -> None:
+    """Record finished batches in ``<root>/_committed``, the readers' completion
+    marker (Spark's own ``_SUCCESS`` files are hidden from its readers)."""
+    ids.coalesce(1).write.mode("append").parquet(f"{root}/_committed")
+
+
 def write_batches(kpi_rows: DataFrame, root: str) -> None:
     """Write many batches at once (a backfill): one directory per ``batch_id``,
     each replaced whole if it exists; batches not in ``kpi_rows`` are untouched.
 
-    A partitioned write leaves no marker inside each batch directory, so the
-    ids of the batches it committed are appended to ``<root>/_committed``
-    after the data is in place.
+    The ids of the batches it wrote are appended to ``<root>/_committed``
+    once the data is in place.
     """
     root = root.rstrip("/")
     rows = kpi_rows.select(*KPI_SCHEMA.fieldNames(), "batch_id")
@@ -80,31 +87,22 @@ def write_batches(kpi_rows: DataFrame, root: str) -> None:
         .partitionBy("batch_id")
         .json(root)
     )
-    rows.select("batch_id").distinct().write.mode("append").parquet(f"{root}/_committed")
+    _mark_committed(rows.select("batch_id").distinct(), root)
 
 
 def committed_batches(spark: SparkSession, root: str) -> DataFrame:
-    """Batch ids that finished writing: a ``_SUCCESS`` marker in the batch
-    directory, or an entry in ``_committed`` from a backfill."""
-    root = root.rstrip("/")
-    ids = spark.createDataFrame([], "batch_id long")
-    try:
-        markers = (
-            spark.read.format("binaryFile")
-            .option("pathGlobFilter", "_SUCCESS")
-            .option("recursiveFileLookup", "true")
-            .load(root)
-            .select(F.regexp_extract("path", r"batch_id=(\d+)/_SUCCESS$", 1).alias("b"))
-            .filter(F.col("b") != "")
-            .select(F.col("b").cast("long").alias("batch_id"))
-        )
-        ids = ids.unionByName(markers)
-    except Exception as exc:
-        if not _missing(exc):
-            raise
+    """Ids of the batches whose write finished."""
     try:
-        ids = ids.unionByName(spark.read.schema("batch_id long").parquet(f"{root}/_committed"))
+        ids = spark.read.schema("batch_id long").parquet(f"{root.rstrip('/')}/_committed")
+        ids.schema
     except Exception as exc:
         if not _missing(exc):
             raise
+        ids = spark.createDataFrame([], "batch_id long")
     return ids.distinct()
+
+
+def read_committed_changelog(spark: SparkSession, root: str) -> DataFrame:
+    """The changelog restricted to finished batches, for readers that run while
+    the job writes."""
+    return read_changelog(spark, root).join(committed_batches(spark, root), "batch_id", "left_semi")

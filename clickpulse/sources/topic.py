@@ -33,7 +33,8 @@ def event_stream_source(
     With ``bootstrap_servers`` this is the Kafka source (``subscribe`` and
     ``startingOffsets``). With ``path`` it is a file stream of records with the
     same columns: ``earliest`` takes the files already there, ``latest`` only
-    files that arrive after the query starts. Nothing is decoded or filtered.
+    files written after the call (older files are listed but their rows are
+    filtered out). Nothing is decoded or filtered.
     """
     if starting_offsets not in (EARLIEST, LATEST):
         raise ValueError("starting_offsets must be 'earliest' or 'latest'")
@@ -54,10 +55,12 @@ def event_stream_source(
         reader = reader.option("pathGlobFilter", file_glob)
     if max_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_per_trigger)
+    records = reader.parquet(path)
     if starting_offsets == LATEST:
-        # Skip the backlog: only files modified after the subscription starts.
-        reader = reader.option("modifiedAfter", time.strftime("%Y-%m-%dT%H:%M:%S", time.gmtime()))
-    return reader.parquet(path).select("key", "value", "topic", "partition", "offset", "timestamp")
+        # Skip the backlog: keep only files modified after the subscription starts.
+        started = F.timestamp_micros(F.lit(int(time.time() * 1_000_000)))
+        records = records.filter(F.col("_metadata.file_modification_time") > started)
+    return records.select("key", "value", "topic", "partition", "offset", "timestamp")
 
 
 def publish_messages(
