@@ -70,6 +70,23 @@ def duplicate_lines(changelog: DataFrame) -> DataFrame:
     )
 
 
+def reconcile(log_snapshot: DataFrame, batch_counts: DataFrame) -> DataFrame:
+    """Key-by-key comparison of the compacted changelog with recomputed counts.
+
+    A full outer join on (window_start, event_type); each side holds one row
+    per key, so no key can fan out.
+    """
+    left = log_snapshot.select(*KEY, F.col("event_count").alias("log_count"))
+    right = batch_counts.select(*KEY, F.col("event_count").alias("batch_count"))
+    status = (
+        F.when(F.col("log_count").isNull(), F.lit("batch_only"))
+        .when(F.col("batch_count").isNull(), F.lit("log_only"))
+        .when(F.col("log_count") == F.col("batch_count"), F.lit("match"))
+        .otherwise(F.lit("differs"))
+    )
+    return left.join(right, KEY, "full_outer").select(*KEY, "log_count", "batch_count", status.alias("status"))
+
+
 class KpiSnapshot:
     """A compacted KPI snapshot kept as a Parquet table and upserted in place.
 
