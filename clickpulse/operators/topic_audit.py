@@ -51,7 +51,12 @@ def late_arrivals(valid: DataFrame, threshold_seconds: float = 120.0) -> DataFra
 def classify_records(records: DataFrame) -> DataFrame:
     """Every record with its decoded fields, ``event_ts`` and a ``reason`` that
     is null for a valid event and otherwise, in this order: ``unparsed`` (null,
-    empty, invalid JSON or not one object), ``no_type`` or ``bad_time``."""
+    empty, invalid JSON or not one object), ``no_type`` or ``bad_time``.
+
+    Validity is decided exactly as in ``valid_events`` (non-null type and
+    time after decoding), so quarantined and valid records always partition
+    the topic; the JSON check only names the reason.
+    """
     text = F.col("value").cast("string")
     flat = records.select(
         "partition",
@@ -61,10 +66,12 @@ def classify_records(records: DataFrame) -> DataFrame:
         is_json_object(text).alias("_object"),
         F.inline(F.array(decode_value("value"))),
     ).withColumn("event_ts", parse_event_time("event_time"))
+    valid = F.col("event_type").isNotNull() & F.col("event_ts").isNotNull()
     reason = (
-        F.when(F.col("value_text").isNull() | ~F.coalesce(F.col("_object"), F.lit(False)), F.lit("unparsed"))
+        F.when(valid, F.lit(None).cast("string"))
+        .when(F.col("value_text").isNull() | ~F.coalesce(F.col("_object"), F.lit(False)), F.lit("unparsed"))
         .when(F.col("event_type").isNull(), F.lit("no_type"))
-        .when(F.col("event_ts").isNull(), F.lit("bad_time"))
+        .otherwise(F.lit("bad_time"))
     )
     return flat.withColumn("reason", reason).drop("_object")
 
