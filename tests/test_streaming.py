@@ -124,3 +124,42 @@ def test_latest_offsets_skip_the_backlog(spark, sf001, scratch):
         assert spark.read.schema(TOPIC_SCHEMA).parquet(f"{scratch}/out").count() == 0
     with pytest.raises(ValueError):
         event_stream_source(spark, path=sf001, starting_offsets="middle")
+
+
+def test_replay_matches_real_stream_on_topic_batches(spark, sf001, scratch):
+    """Five arrival-time batches of the real topic: the stream's changelog and
+    the closed-form replay agree batch by batch."""
+    with utc(spark):
+        records = spark.read.schema(TOPIC_SCHEMA).parquet(f"{sf001}/topic_messages.parquet")
+        batch = F.least(F.floor((F.dayofmonth("timestamp") - 1) / 6), F.lit(4)).cast("int")
+        staged = records.withColumn("batch", batch)
+        for b in range(5):
+            folder = f"{scratch}/src/b={b}"
+            staged.filter(F.col("batch") == b).drop("batch").coalesce(1).write.parquet(folder)
+            for name in os.listdir(folder):
+                os.utime(os.path.join(folder, name), (1_000_000 + b, 1_000_000 + b))
+        _run(spark, f"{scratch}/src", f"{scratch}/log", f"{scratch}/ckpt")
+        streamed = read_changelog(spark, f"{scratch}/log").select(
+            "batch_id", "window_start", "window_end", "event_type", "event_count")
+        judged = late_data.judged_events(valid_events(decode_records(staged, keep=["batch"])))
+        replayed = late_data.replay_changelog(judged)
+        assert streamed.exceptAll(replayed).count() == 0 and replayed.exceptAll(streamed).count() == 0
+        dropped = judged.filter(~F.col("kept")).count()
+    assert dropped > 0  # the batches do exercise the late-data rule
+
+
+def test_approx_distinct_stream_within_bounds(spark, sf001):
+    from clickpulse.plans import streams
+
+    with utc(spark):
+        approx = {(r.window_start, r.event_type): r.users_estimate for r in streams.stream_approx_distinct_users(spark, sf001).collect()}
+        records = spark.read.schema(TOPIC_SCHEMA).parquet(f"{sf001}/topic_messages.parquet")
+        valid = valid_events(decode_records(records, keep=[])).filter(F.col("user_id").isNotNull())
+        exact = {
+            (r.ws, r.event_type): r.n
+            for r in valid.groupBy(F.date_format(F.date_trunc("hour", "event_ts"), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("ws"), "event_type")
+            .agg(F.count_distinct("user_id").alias("n")).collect()
+        }
+    assert approx.keys() == exact.keys()
+    for k, n in exact.items():
+        assert abs(approx[k] - n) <= (1 if n < 100 else 0.05 * n)
