@@ -9,6 +9,8 @@ streaming job writes.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -133,8 +135,8 @@ class KpiSnapshot:
             "window_date", F.substring("window_start", 1, 10)
         )
         self._merges += 1
-        staging = f"{self.staging_root}/merge-{self._merges}"
-        merged.write.mode("overwrite").parquet(staging)
+        staging = f"{self.staging_root}/merge-{uuid.uuid4().hex}"
+        merged.write.mode("errorifexists").parquet(staging)
         staged = self.spark.read.parquet(staging)
         (
             staged.write.mode("overwrite")

@@ -27,9 +27,14 @@ def event_stream_source(
     file_glob: str | None = None,
     starting_offsets: str = LATEST,
     max_per_trigger: int | None = None,
+    spread: int | None = None,
 ) -> DataFrame:
     """Subscribe to the event topic as a stream of keyed binary records.
 
+    ``spread`` re-distributes each micro-batch over that many tasks, for a
+    source with fewer partitions than cores (one file, few topic partitions);
+    with Kafka, ``minPartitions`` splits offset ranges without a shuffle.
+
     With ``bootstrap_servers`` this is the Kafka source (``subscribe`` and
     ``startingOffsets``). With ``path`` it is a file stream of records with the
     same columns: ``earliest`` takes the files already there, ``latest`` only
@@ -47,6 +52,8 @@ def event_stream_source(
         )
         if max_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", max_per_trigger)
+        if spread:
+            reader = reader.option("minPartitions", spread)
         return reader.load()
     if not path:
         raise ValueError("give bootstrap_servers or path")
@@ -60,7 +67,8 @@ def event_stream_source(
         # Skip the backlog: keep only files modified after the subscription starts.
         started = F.timestamp_micros(F.lit(int(time.time() * 1_000_000)))
         records = records.filter(F.col("_metadata.file_modification_time") > started)
-    return records.select("key", "value", "topic", "partition", "offset", "timestamp")
+    records = records.select("key", "value", "topic", "partition", "offset", "timestamp")
+    return records.repartition(spread) if spread else records
 
 
 def publish_messages(
@@ -98,4 +106,4 @@ def publish_messages(
     ordered = messages.repartitionByRange(partitions, key_text, F.col(order_col)) if partitions else (
         messages.repartitionByRange(key_text, F.col(order_col))
     )
-    ordered.sortWithinPartitions(key_text, order_col).write.mode("overwrite").parquet(path)
+    ordered.sortWithinPartitions(key_text, order_col).write.mode("append").parquet(path)
