@@ -248,11 +248,21 @@ def _minute_ts(idx: F.Column) -> F.Column:
     return F.timestamp_micros(idx * F.lit(60_000_000))
 
 
+def index_range(df: DataFrame, col: str) -> DataFrame:
+    """Every integer from the smallest to the largest value of ``col``, as a
+    distributed range (one small action reads the bounds), so a long span
+    is generated by many tasks rather than exploded in one row."""
+    lo, hi = df.agg(F.min(col), F.max(col)).first()
+    spark = df.sparkSession
+    if lo is None:
+        return spark.range(0).select(F.col("id").alias(col))
+    return spark.range(lo, hi + 1).select(F.col("id").alias(col))
+
+
 def silent_minutes(events: DataFrame) -> DataFrame:
     """Minutes between the first and last active minute that hold no event."""
     active = events.select(minute_index().alias("m")).distinct()
-    bounds = active.agg(F.min("m").alias("lo"), F.max("m").alias("hi"))
-    every = bounds.select(F.explode(F.sequence("lo", "hi")).alias("m"))
+    every = index_range(active, "m")
     gaps = every.join(active, "m", "left_anti")
     return gaps.select(_minute_ts(F.col("m")).alias("window_start"))
 
@@ -266,8 +276,7 @@ def minute_count_anomalies(events: DataFrame, lookback: int = 60, sigmas: float
     look-back frame never needs a global, single-task window.
     """
     per_minute = events.groupBy(minute_index().alias("m")).agg(F.count(F.lit(1)).alias("n"))
-    bounds = per_minute.agg(F.min("m").alias("lo"), F.max("m").alias("hi"))
-    every = bounds.select(F.explode(F.sequence("lo", "hi")).alias("m"))
+    every = index_range(per_minute, "m")
     series = every.join(per_minute, "m", "left").select("m", F.coalesce("n", F.lit(0)).alias("n"))
     day = F.floor(F.col("m") / F.lit(1440)).cast("long")
     own = series.select("m", "n", day.alias("_day"), F.lit(False).alias("_halo"))
