@@ -163,3 +163,22 @@ def test_approx_distinct_stream_within_bounds(spark, sf001):
     assert approx.keys() == exact.keys()
     for k, n in exact.items():
         assert abs(approx[k] - n) <= (1 if n < 100 else 0.05 * n)
+
+
+def test_curated_ingest_restart_writes_nothing_twice(spark, sf001, scratch):
+    from clickpulse.streaming import live_views
+
+    with utc(spark):
+        source = f"{scratch}/src"
+        records = spark.read.schema(TOPIC_SCHEMA).parquet(f"{sf001}/topic_messages.parquet")
+        records.filter(F.col("partition") < 3).coalesce(1).write.parquet(f"{source}/p=a")
+        for _ in range(2):
+            stream = event_stream_source(spark, path=source, starting_offsets=EARLIEST)
+            live_views.start_curated_ingest(stream, f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
+        records.filter(F.col("partition") >= 3).coalesce(1).write.parquet(f"{source}/p=b")
+        stream = event_stream_source(spark, path=source, starting_offsets=EARLIEST)
+        live_views.start_curated_ingest(stream, f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
+        out = spark.read.parquet(f"{scratch}/out")
+        expected = live_views.curated_records(records)
+        assert out.count() == expected.count()
+        assert out.groupBy("partition", "offset").count().filter("count > 1").count() == 0
