@@ -182,3 +182,32 @@ def test_curated_ingest_restart_writes_nothing_twice(spark, sf001, scratch):
         expected = live_views.curated_records(records)
         assert out.count() == expected.count()
         assert out.groupBy("partition", "offset").count().filter("count > 1").count() == 0
+
+
+def test_fanout_pushes_each_batch_after_writing_it(spark, scratch):
+    requests = f"{scratch}/requests"
+
+    def record(url, body, timeout):
+        # Stands in for the endpoint: each request body becomes one file.
+        os.makedirs(requests, exist_ok=True)
+        n = len(os.listdir(requests))
+        with open(os.path.join(requests, f"{n:04d}.json"), "wb") as handle:
+            handle.write(body)
+
+    with utc(spark):
+        _stage(spark, f"{scratch}/src", range(len(TRACE)))
+        stream = event_stream_source(spark, path=f"{scratch}/src", starting_offsets=EARLIEST, max_per_trigger=1)
+        q = kpi_stream.start_kpi_stream(
+            spark, stream, f"{scratch}/log", f"{scratch}/ckpt", query_name="fanout", available_now=True,
+            push_url="http://recorder.invalid/kpis", transport=record,
+        )
+        q.awaitTermination()
+        written = sorted(
+            (r.window_start, r.event_type, r.event_count) for r in read_changelog(spark, f"{scratch}/log").collect()
+        )
+    pushed = []
+    for name in sorted(os.listdir(requests)):
+        with open(os.path.join(requests, name)) as handle:
+            pushed += [(r["window_start"], r["event_type"], r["event_count"]) for r in json.load(handle)]
+    assert len(os.listdir(requests)) == len(EMITTED)  # one request per non-empty batch
+    assert sorted(pushed) == written
