@@ -34,7 +34,9 @@ def judged_events(
     w = F.window("event_ts", window)
     keyed = events.select(batch_col, "event_type", "event_ts", w.start.alias("ws"), w.end.alias("we"))
     per_batch = events.groupBy(batch_col).agg(F.max("event_ts").alias("_m"))
-    upto = Window.orderBy(batch_col).rowsBetween(Window.unboundedPreceding, -lag)
+    # A range frame on the batch number: a batch without valid events has no
+    # row here but still counts toward the lag.
+    upto = Window.orderBy(batch_col).rangeBetween(Window.unboundedPreceding, -lag)
     marks = per_batch.select(
         # The engine tracks the watermark in milliseconds.
         batch_col,

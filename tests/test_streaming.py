@@ -211,3 +211,20 @@ def test_fanout_pushes_each_batch_after_writing_it(spark, scratch):
             pushed += [(r["window_start"], r["event_type"], r["event_count"]) for r in json.load(handle)]
     assert len(os.listdir(requests)) == len(EMITTED)  # one request per non-empty batch
     assert sorted(pushed) == written
+
+
+def test_batch_without_valid_events_still_counts_toward_the_lag(spark):
+    # Made-up batches: batch 2 holds only a broken payload.
+    def rec(batch, clock, etype="view"):
+        value = json.dumps({"event_time": f"2024-01-01 {clock} UTC", "event_type": etype})
+        return (None, value.encode(), "t", 0, batch * 100, None, 0)
+
+    rows = [rec(0, "00:10:00"), rec(1, "00:20:00"), (None, b"<broken>", "t", 0, 200, None, 0), rec(3, "00:15:00")]
+    with utc(spark):
+        records = spark.createDataFrame(rows, TOPIC_SCHEMA).withColumn("batch", (F.col("offset") / 100).cast("int"))
+        judged = late_data.judged_events(valid_events(decode_records(records, keep=["batch"])))
+        marks = {r.batch: r.watermark for r in judged.collect()}
+        kept = {r.batch: r.kept for r in judged.collect()}
+    # Batch 3 is judged by batches 0 and 1: the watermark is 00:18, so 00:15 is dropped.
+    assert str(marks[3]).endswith("00:18:00") and kept[3] is False
+    assert marks[0] is None and marks[1] is None
