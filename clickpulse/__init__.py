@@ -5,8 +5,10 @@ decoded with a fixed schema, validated, and counted per event type in
 event-time windows. The same DataFrame functions serve batch jobs and
 Structured Streaming queries. Counts land in a restart-safe changelog that
 feeds the dashboard views (totals, shares, time series, running totals, most
-recent rows); a curated Parquet lane and an output freshness audit complete
-the picture.
+recent rows); a curated Parquet lane, replay of export slices into the
+topic, topic and changelog audits, an output freshness audit and shopper
+behaviour jobs (crawler scores, volume forecasts, segments, purchase intent)
+complete the picture.
 
 Layout:
     schemas      fixed schemas of every input and output
