@@ -76,12 +76,16 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def word_spans(data: np.ndarray, bounds: np.ndarray, separators: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end of every word; a word never crosses a row's bound."""
+def word_spans(
+    data: np.ndarray, bounds: np.ndarray, separators: np.ndarray, cuts: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every word; a word never crosses a row's bound, nor a place in ``cuts`` inside words."""
     inside = np.concatenate([[False], ~separators[data], [False]])
     opens, closes = inside[1:] & ~inside[:-1], inside[:-1] & ~inside[1:]
     joints = bounds[inside[bounds] & inside[bounds + 1]]  # two rows meet inside word bytes
     opens[joints] = closes[joints] = True
+    if cuts is not None:
+        opens[cuts] = closes[cuts] = True
     return np.flatnonzero(opens), np.flatnonzero(closes)
 
 
