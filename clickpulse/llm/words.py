@@ -113,7 +113,7 @@ def hashed_words(column: pa.Array, separators: np.ndarray) -> tuple[np.ndarray,
     return span_hashes(data, starts, ends), np.searchsorted(starts, bounds)
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each part holds at most ``max_bytes`` of text, or one row."""
     for batch in batches:
         _, bounds = text_buffer(batch.column(column))
