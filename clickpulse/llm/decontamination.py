@@ -234,7 +234,8 @@ def remove_benchmark_passages(
     passages. Other documents stay with all columns of ``docs``; a text without
     a passage is unchanged, null and empty ones included.
     """
-    marked = benchmark_overlap(docs, benchmark, window)
+    own = {c: f"_docs_{c}" for c in ("n_words", "spans", "items") if c in docs.columns}
+    marked = benchmark_overlap(docs.withColumnsRenamed(own), benchmark, window)
     covered = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["first"])
     # The text between passages: from the end of each one (or the start) to the start of the next (or the end).
     raw = F.encode("text", "UTF-8")
@@ -246,7 +247,7 @@ def remove_benchmark_passages(
         lambda i: F.decode(raw.substr((F.get("_edges", i) + 1).cast("int"), (F.get("_edges", i + 1) - F.get("_edges", i)).cast("int")), "UTF-8"),
     )
     cut = F.when(F.size("spans") > 0, F.array_join(pieces, "")).otherwise(F.col("text"))
-    return marked.select(*[cut.alias(c) if c == "text" else F.col(c) for c in docs.columns])
+    return marked.select(*[cut.alias(c) if c == "text" else F.col(own.get(c, c)).alias(c) for c in docs.columns])
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,9 @@ class _Queries:
     def __init__(self, rows: list):
         self.ids = np.array([r.vec_id for r in rows], dtype=np.int64)
         sizes = np.array([len(r.v) for r in rows])
-        self.by_size = {int(n): (np.flatnonzero(sizes == n), np.array([r.v for r in rows if len(r.v) == n]).reshape(-1, n)) for n in set(sizes.tolist())}
+        self.by_size = {
+            n: (np.flatnonzero(sizes == n), np.array([r.v for r in rows if len(r.v) == n])) for n in set(sizes.tolist())
+        }
         self.low = np.zeros(len(rows), dtype=np.int64)
 
     def scores(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
