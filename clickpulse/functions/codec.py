@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from clickpulse.schemas import EVENT_COLUMNS, EVENT_SCHEMA
 
@@ -13,10 +14,15 @@ def decode_value(value: Column | str) -> Column:
 
     Fields are matched by exact name; a field of the wrong JSON type is null
     while the others are kept; anything that is not one JSON object yields
-    all-null fields. A bare NaN number is accepted for the price.
+    null. A bare NaN number is accepted for the price, quoted text is not.
     """
-    c = F.col(value) if isinstance(value, str) else value
-    return F.from_json(c.cast("string"), EVENT_SCHEMA)
+    text = (F.col(value) if isinstance(value, str) else value).cast("string")
+    # As the only element of an array, since the parser stops after a first object and ignores what follows it.
+    objects = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(EVENT_SCHEMA), {"allowSingleQuotes": "false"})
+    event = F.when(F.size(objects) == 1, F.get(objects, F.lit(0)))
+    price = event["price"]
+    number = F.when(F.isnan(price), F.when(text.rlike(r'"price"\s*:\s*NaN'), price)).when(F.abs(price) != float("inf"), price)
+    return F.when(event.isNotNull(), event.withField("price", number))
 
 
 def is_json_object(text: Column | str) -> Column:

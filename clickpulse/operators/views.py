@@ -42,67 +42,42 @@ def type_labels(snapshot: DataFrame) -> DataFrame:
     return snapshot.select("event_type").distinct().withColumn("label", type_label("event_type"))
 
 
-def discover_types(snapshot: DataFrame) -> list[str]:
-    """Event types present, sorted; one small distinct query."""
-    return [r[0] for r in snapshot.select("event_type").distinct().orderBy("event_type").collect()]
-
-
-def counts_matrix(snapshot: DataFrame, types: list[str]) -> DataFrame:
-    """Window x type matrix, one column per type (named ``t0, t1, ...``), zeros
-    where a type is absent. Minutes with no row at all are not added.
+def counts_pivot(snapshot: DataFrame, types: list[str] | None = None) -> DataFrame:
+    """The window x type matrix in long form: one row per (window, type), zero where a type is absent.
 
-    The pivot runs on each type's position in ``types`` rather than on the
-    text, since types such as ``View`` and ``view`` would clash as column names.
+    Every window of the snapshot has a row for each of ``types``, or for each
+    type of the snapshot. Minutes with no row at all are not added.
     """
     parsed = parsed_snapshot(snapshot)
-    index = F.array_position(F.array(*[F.lit(t) for t in types]), F.col("event_type")) if types else F.lit(0)
-    keyed = parsed.withColumn("_i", index.cast("int")).filter(F.col("_i") > 0)
-    wide = keyed.groupBy("window_start").pivot("_i", list(range(1, len(types) + 1))).agg(F.sum("event_count"))
-    cols = [F.coalesce(F.col(f"`{i + 1}`"), F.lit(0)).cast("long").alias(f"t{i}") for i in range(len(types))]
-    if not types:
-        return parsed.select("window_start").distinct()
-    return wide.select("window_start", *cols)
-
-
-def _long(matrix: DataFrame, types: list[str], value: str) -> DataFrame:
-    if not types:
-        return matrix.select(
-            "window_start", F.lit(None).cast("string").alias("event_type"), F.lit(None).cast("long").alias(value)
-        ).limit(0)
-    pairs = F.array(
-        *[F.struct(F.lit(t).alias("event_type"), F.col(f"t{i}").alias(value)) for i, t in enumerate(types)]
+    if types is None:
+        wanted = parsed.agg(F.collect_set("event_type").alias("_types"))
+    else:
+        wanted = parsed.sparkSession.range(1).select(F.array(*[F.lit(t) for t in types]).cast("array<string>").alias("_types"))
+    cells = parsed.select("window_start").distinct().join(F.broadcast(wanted)).select(
+        "window_start", F.explode("_types").alias("event_type")
+    )
+    counts = parsed.groupBy("window_start", "event_type").agg(F.sum("event_count").alias("event_count"))
+    return cells.join(counts, ["window_start", "event_type"], "left").select(
+        "window_start", "event_type", F.coalesce("event_count", F.lit(0)).cast("long").alias("event_count")
     )
-    return matrix.select("window_start", F.inline(pairs))
-
-
-def counts_pivot(snapshot: DataFrame, types: list[str] | None = None) -> DataFrame:
-    """The zero-filled matrix in long form: one row per (window, type)."""
-    types = types if types is not None else discover_types(snapshot)
-    return _long(counts_matrix(snapshot, types), types, "event_count")
 
 
 def cumulative_counts(snapshot: DataFrame, types: list[str] | None = None) -> DataFrame:
     """Running total per type over the zero-filled matrix.
 
-    Running sums are taken within each UTC day (at most 1440 rows per window
-    partition) and the totals of earlier days are added from a table with one
-    row per day, so no single task sees the whole history.
+    Running sums are taken within each type and UTC day (at most 1440 rows per
+    window partition), and the totals of earlier days are added from a table
+    with one row per type and day, so no single task sees the whole history.
     """
-    types = types if types is not None else discover_types(snapshot)
-    matrix = counts_matrix(snapshot, types).withColumn("_day", F.to_date("window_start"))
-    in_day = Window.partitionBy("_day").orderBy("window_start").rowsBetween(Window.unboundedPreceding, 0)
-    running = matrix.select(
-        "window_start", "_day", *[F.sum(f"t{i}").over(in_day).alias(f"t{i}") for i in range(len(types))]
-    )
-    day_totals = matrix.groupBy("_day").agg(*[F.sum(f"t{i}").alias(f"t{i}") for i in range(len(types))])
-    earlier = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    carry = day_totals.select(
-        "_day", *[F.coalesce(F.sum(f"t{i}").over(earlier), F.lit(0)).alias(f"c{i}") for i in range(len(types))]
+    matrix = counts_pivot(snapshot, types).withColumn("_day", F.to_date("window_start"))
+    in_day = Window.partitionBy("event_type", "_day").orderBy("window_start").rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy("event_type").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    carry = matrix.groupBy("event_type", "_day").agg(F.sum("event_count").alias("_n")).select(
+        "event_type", "_day", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
     )
-    total = running.join(carry, "_day").select(
-        "window_start", *[(F.col(f"t{i}") + F.col(f"c{i}")).cast("long").alias(f"t{i}") for i in range(len(types))]
+    return matrix.withColumn("_run", F.sum("event_count").over(in_day)).join(carry, ["event_type", "_day"]).select(
+        "window_start", "event_type", (F.col("_run") + F.col("_before")).cast("long").alias("running_count")
     )
-    return _long(total, types, "running_count")
 
 
 def kpi_timeline(snapshot: DataFrame) -> DataFrame:
@@ -129,7 +104,6 @@ def recent_windows(snapshot: DataFrame, n: int = 20) -> DataFrame:
 
 def dashboard_views(snapshot: DataFrame, types: list[str] | None = None, recent: int = 20) -> dict[str, DataFrame]:
     """All six dashboard views from one compacted snapshot."""
-    types = types if types is not None else discover_types(snapshot)
     totals = totals_by_type(snapshot)
     shares = share_of_total(totals)
     return {

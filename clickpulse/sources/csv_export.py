@@ -9,7 +9,7 @@ from clickpulse.operators.sequence import with_file_seq
 from clickpulse.schemas import EVENT_COLUMNS, EVENT_SCHEMA
 
 
-def read_event_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def read_event_csv(spark: SparkSession, paths: str | list[str], multi_line: bool = False) -> DataFrame:
     """Read headered event CSV files with the fixed event schema, in file order.
 
     Empty cells are null and ``category_id`` is read as a 64-bit integer,
@@ -18,12 +18,17 @@ def read_event_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     single-task sort: a split is identified by its byte offset in the file,
     and inside a split ``monotonically_increasing_id`` follows the read order.
     ``line_no`` equals ``seq`` for CSV input.
+
+    Quotes inside quoted fields are doubled. ``multi_line`` reads fields with
+    line breaks in them, but then a file is read whole by one task.
     """
     df = (
         spark.read.schema(EVENT_SCHEMA)
         .option("header", True)
         .option("mode", "PERMISSIVE")
         .option("nullValue", "")
+        .option("escape", '"')
+        .option("multiLine", multi_line)
         .csv(paths)
     )
     tagged = df.select(

@@ -15,29 +15,9 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread_narrow(df: DataFrame) -> DataFrame:
-    """Spread a scan that plans fewer partitions than the cluster's default
-    parallelism (a small table in one file or row group) over all cores.
-
-    A large table already has many splits and is returned unchanged, so the
-    extra shuffle only ever moves a small input. Filters and column pruning
-    still reach the scan below the repartition.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` with the table's fixed schema.
-
-    ``spread`` applies ``spread_narrow``; it pays off where per-row work is
-    heavy (JSON decoding of topic records), not for cheap scans.
-    """
-    schema = TABLE_SCHEMAS[name]
-    df = spark.read.schema(schema).parquet(table_path(data_dir, name))
-    return spread_narrow(df) if spread else df
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet`` with the table's fixed schema."""
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +25,7 @@ def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "topic_messages", spread=True)
+    return read_table(spark, data_dir, "topic_messages")
 
 
 def kpi_changelog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ import math
 
 def norm(v):
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return "NaN" if math.isnan(v) else round(v, 6)
     if isinstance(v, dt.datetime):
         return v if v.tzinfo is None else v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, (bytes, bytearray)):

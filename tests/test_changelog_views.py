@@ -158,3 +158,13 @@ def test_changelog_refuses_another_checkpoint(spark, scratch):
     claim_changelog(spark, f"{scratch}/cl", f"{scratch}/ckpt-a")
     with pytest.raises(RuntimeError):
         claim_changelog(spark, f"{scratch}/cl", f"{scratch}/ckpt-b")
+
+
+def test_matrix_keeps_every_window_and_takes_an_empty_log(spark, log):
+    with utc(spark):
+        snapshot = cl.latest_kpis(log)
+        windows = snapshot.select("window_start").distinct().count()
+        assert views.counts_pivot(snapshot, ["no-such-type"]).count() == windows
+        assert views.cumulative_counts(snapshot, ["no-such-type"]).agg(F.sum("running_count")).first()[0] == 0
+        for view in views.dashboard_views(snapshot.limit(0)).values():
+            assert view.count() == 0

@@ -47,3 +47,13 @@ def test_reads_in_file_order_with_dense_positions(spark, scratch):
     assert got_b[0].price != got_b[0].price  # NaN is kept as read
     assert all(getattr(got_b[1], c) is None for c in HEADER.split(","))
     assert got_b[2].category_id == 9007199254740993 and got_b[2].brand == "ñandú"
+
+
+def test_quoted_fields_keep_quotes_commas_and_line_breaks(spark, scratch):
+    # Made-up line with a brand that needs quoting.
+    path = _write(scratch, "q.csv", ['2025-02-01 00:00:00 UTC,view,1,2,a.b,"the ""big"" one, ltd",1.5,6,s'])
+    row = read_event_csv(spark, path).first()
+    assert (row.brand, row.price, row.user_id) == ('the "big" one, ltd', 1.5, 6)
+    path = _write(scratch, "m.csv", ['2025-02-01 00:00:00 UTC,view,1,2,a.b,"two\nlines",1.5,6,s'])
+    rows = read_event_csv(spark, path, multi_line=True).collect()
+    assert [(r.brand, r.user_id) for r in rows] == [("two\nlines", 6)]

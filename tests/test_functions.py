@@ -122,3 +122,25 @@ def test_labels(spark):
     out = {r.t: (r.s, r.g) for r in shares.select("t", share_label("p").alias("s"), legend_label("t", "p").alias("g")).collect()}
     assert out["purchase"] == ("", "purchase (2.5%)")
     assert out["cart"] == ("27.5%", "cart (27.5%)")
+
+
+def test_only_one_json_object_is_an_event(spark):
+    good = '{"event_type": "view", "price": 1.5}'
+    # Made-up payloads, most of them broken on purpose.
+    cases = {
+        good: ("view", 1.5),
+        f" {good} ": ("view", 1.5),
+        f"{good} junk": (None, None),
+        f"{good}{good}": (None, None),
+        f"{good},{good}": (None, None),
+        f"[{good}]": (None, None),
+        "{'event_type': 'view'}": (None, None),
+        "": (None, None),
+        '{"event_type": "view", "price": "NaN"}': ("view", None),
+        '{"event_type": "view", "price": "Infinity"}': ("view", None),
+        '{"event_type": "view", "price": "2"}': ("view", None),
+    }
+    df = spark.createDataFrame([(t,) for t in cases] + [('{"event_type": "a", "price": NaN}',)], "t string")
+    rows = df.select("t", F.inline(F.array(decode_value("t")))).collect()
+    assert {r.t: (r.event_type, r.price) for r in rows if r.t in cases} == cases
+    assert [str(r.price) for r in rows if r.t not in cases] == ["nan"]
