@@ -70,7 +70,17 @@ REPLAY_RUNS_SCHEMA = T.StructType([
     T.StructField("started_at", T.TimestampType(), True),
 ])
 
+# The curated zone as batch runs left it.
+CURATED_STORED_SCHEMA = T.StructType([
+    T.StructField("line_no", T.LongType(), True),
+    T.StructField("source_file", T.StringType(), True),
+    T.StructField("event_type", T.StringType(), True),
+    T.StructField("price", T.DoubleType(), True),
+    T.StructField("event_date", T.DateType(), True),
+])
+
 TABLE_SCHEMAS = {
+    "curated_events": CURATED_STORED_SCHEMA,
     "raw_events": RAW_EVENTS_SCHEMA,
     "topic_messages": TOPIC_SCHEMA,
     "kpi_changelog": CHANGELOG_SCHEMA,
