@@ -19,10 +19,15 @@ def decode_value(value: Column | str) -> Column:
     text = (F.col(value) if isinstance(value, str) else value).cast("string")
     # As the only element of an array, since the parser stops after a first object and ignores what follows it.
     objects = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(EVENT_SCHEMA), {"allowSingleQuotes": "false"})
-    event = F.when(F.size(objects) == 1, F.get(objects, F.lit(0)))
-    price = event["price"]
-    number = F.when(F.isnan(price), F.when(text.rlike(r'"price"\s*:\s*NaN'), price)).when(F.abs(price) != float("inf"), price)
-    return F.when(event.isNotNull(), event.withField("price", number))
+
+    def checked_price(event: Column) -> Column:
+        price = event["price"]
+        number = F.when(F.isnan(price), F.when(text.rlike(r'"price"\s*:\s*NaN'), price)).when(F.abs(price) != float("inf"), price)
+        return event.withField("price", number)
+
+    # Lambda arguments hold the parsed value, so the text is parsed once however often they are used.
+    only = F.transform(F.array(objects), lambda found: F.when(F.size(found) == 1, F.get(found, F.lit(0))))
+    return F.get(F.transform(only, checked_price), F.lit(0))
 
 
 def is_json_object(text: Column | str) -> Column:

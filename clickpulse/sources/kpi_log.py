@@ -8,6 +8,7 @@ instead of appending twice, and an empty batch writes nothing.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,9 +19,12 @@ from clickpulse.sources.tables import table_path
 LOG_SCHEMA = T.StructType(list(KPI_SCHEMA.fields) + [T.StructField("batch_id", T.LongType(), True)])
 
 
+# KPI rows in one file of a batch. A micro-batch writes far fewer.
+FILE_ROWS = 500_000
+
+
 def _missing(exc: Exception) -> bool:
-    text = str(exc)
-    return "PATH_NOT_FOUND" in text or "UNABLE_TO_INFER_SCHEMA" in text or "does not exist" in text
+    return isinstance(exc, AnalysisException) and exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
 def read_changelog_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +64,8 @@ def write_batch(batch: DataFrame, root: str, batch_id: int) -> int:
     if rows == 0:
         return 0
     root = root.rstrip("/")
-    batch.select(*KPI_SCHEMA.fieldNames()).write.mode("overwrite").json(f"{root}/batch_id={batch_id}")
+    few = batch.select(*KPI_SCHEMA.fieldNames()).coalesce(rows // FILE_ROWS + 1)
+    few.write.mode("overwrite").json(f"{root}/batch_id={batch_id}")
     _mark_committed(batch.sparkSession.createDataFrame([(batch_id,)], "batch_id long"), root)
     return rows
 
@@ -75,13 +80,14 @@ def write_batches(kpi_rows: DataFrame, root: str) -> None:
     """Write many batches at once (a backfill): one directory per ``batch_id``,
     each replaced whole if it exists; batches not in ``kpi_rows`` are untouched.
 
+    A large batch, such as the first one of a backlog, is split over tasks.
     The ids of the batches it wrote are appended to ``<root>/_committed``
     once the data is in place.
     """
     root = root.rstrip("/")
     rows = kpi_rows.select(*KPI_SCHEMA.fieldNames(), "batch_id")
     (
-        rows.repartition("batch_id")
+        rows.hint("rebalance", "batch_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id")

@@ -83,7 +83,9 @@ def publish_messages(
     """Publish ``key, value`` messages, keeping ``order_col`` order per key.
 
     Kafka keeps order per key only within one producer, so messages are hash
-    partitioned by key and sorted before the write. For files, messages are
+    partitioned by key, and each task sends its messages in ``order_col``
+    order, as they happened. Messages without a key need no order and are
+    spread by ``order_col``. For files, messages are
     range partitioned by (key, order): a hot key spreads over consecutive part
     files in order instead of filling one task. The write returns only after
     every message is flushed.
@@ -92,8 +94,8 @@ def publish_messages(
     if bootstrap_servers:
         n = partitions or messages.sparkSession.sparkContext.defaultParallelism
         (
-            messages.repartition(n, key_text)
-            .sortWithinPartitions(key_text, order_col)
+            messages.repartition(n, F.coalesce(key_text, F.col(order_col).cast("string")))
+            .sortWithinPartitions(order_col)
             .select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
             .write.format("kafka")
             .option("kafka.bootstrap.servers", bootstrap_servers)
