@@ -15,6 +15,11 @@ def output_freshness(spark: SparkSession, data_dir: str, now: str = health.DEFAU
         return health.output_freshness(watched_outputs(spark, data_dir), output_files(spark, data_dir), now)
 
 
+def check_outputs(spark: SparkSession, data_dir: str, now: str = health.DEFAULT_NOW) -> None:
+    """The scheduled check: fails if a watched dataset has no output, and warns of stale ones."""
+    health.enforce_freshness(output_freshness(spark, data_dir, now))
+
+
 def freshness_timeline(spark: SparkSession, data_dir: str, end: str = health.DEFAULT_NOW) -> DataFrame:
     """The five-minute check replayed over the day before ``end``."""
     with utc(spark):
