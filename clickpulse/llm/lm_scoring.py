@@ -14,15 +14,20 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickpulse.llm.components import stored
-from clickpulse.llm.words import NOT_ALPHANUMERIC, hashed_words, slices, small_batches
+from clickpulse.llm.words import NOT_ALPHANUMERIC, hashed_words, mix, slices, small_batches
 from clickpulse.sources.tables import table_path
 
-# Most frequent words of the corpus that the model tells apart. Each worker holds their counts.
-VOCABULARY = 1 << 14
+# Most frequent words of the corpus, which each worker holds with their counts.
+# They go by their rank; the counts of all other words are joined by hash.
+VOCABULARY = 1 << 18
+
+# Pairs of two of the first so many words are counted apart, in a table of at most the square of
+# it. Any other pair makes up less than one part in so many of the corpus, so none fills a task.
+COMMON = 1 << 10
 
 BACKOFF = 0.4
 
@@ -50,44 +55,64 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _pairs(docs: DataFrame, words: np.ndarray, log_counts: np.ndarray, log_total: float) -> DataFrame:
-    """Per document its number of words, the sum of their backed-off log scores, and its known word pairs with their frequency.
+def _pairs(docs: DataFrame, vocabulary: pa.Table, log_total: float) -> DataFrame:
+    """Per document its number of words, the sum of their backed-off log scores, its distinct word pairs and its rare words.
 
-    ``words`` are the vocabulary's hashes in order. A pair is two vocabulary numbers in one integer.
+    A frequent word is given as its ``rank``, a rare one as its hash. The sum
+    leaves out the count of each rare word.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((words, log_counts))
+    order = np.argsort(vocabulary["word"].to_numpy().view(np.uint64))
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (
+            vocabulary["word"].to_numpy().view(np.uint64)[order],
+            vocabulary["rank"].to_numpy()[order],
+            vocabulary["log_n"].to_numpy()[order],
+        )
+    )
 
     def pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, logs = shared.value
+        known, ranks, logs = shared.value
         row = TaskContext.get().partitionId() << 33
         for batch in slices(batches, "text"):
             found, at = hashed_words(batch.column("text"), NOT_ALPHANUMERIC)
-            place = np.minimum(np.searchsorted(known, found), max(len(known) - 1, 0))
-            is_known = known[place] == found if len(known) else np.zeros(len(found), bool)
-            # A word outside the vocabulary scores as if the corpus had it once.
-            own = np.where(is_known, logs[place] if len(known) else 0.0, 0.0) - log_total + math.log(BACKOFF)
+            words, own = found.view(np.int64), np.full(len(found), math.log(BACKOFF) - log_total)
+            is_rare = np.ones(len(found), bool)
+            if len(known):
+                place = np.minimum(np.searchsorted(known, found), len(known) - 1)
+                is_rare = known[place] != found
+                words = np.where(is_rare, words, ranks[place])
+                own += np.where(is_rare, 0.0, logs[place])
             sums = np.concatenate([[0.0], np.cumsum(own)])
-            both = is_known[:-1] & is_known[1:]
-            both[at[(at > 0) & (at < len(found))] - 1] = False  # the two words are of different texts
-            first = np.flatnonzero(both)
-            text = np.searchsorted(at, first, side="right") - 1
-            keys = (text.astype(np.int64) << 32) | (place[first].astype(np.int64) * VOCABULARY + place[first + 1])
-            keys, times = np.unique(keys, return_counts=True)
-            ends = np.searchsorted(keys, np.arange(batch.num_rows + 1, dtype=np.int64) << 32).astype(np.int32)
+            text = np.repeat(np.arange(batch.num_rows, dtype=np.uint64), np.diff(at))
+            first = np.flatnonzero(text[1:] == text[:-1])
+            # The text's number above, a hash of the pair below.
+            bits = np.uint64(64 - batch.num_rows.bit_length())
+            pair = mix(mix(words[first].view(np.uint64)) + words[first + 1].view(np.uint64))
+            keys, where, times = np.unique(
+                (text[first] << bits) | (pair >> (np.uint64(64) - bits)), return_index=True, return_counts=True
+            )
+            first = first[where]
+            ends = np.searchsorted(text[first], np.arange(batch.num_rows + 1, dtype=np.uint64)).astype(np.int32)
+            rare = np.concatenate([[0], np.cumsum(is_rare)])[at].astype(np.int32)
             yield pa.record_batch(
                 [
                     pa.array(row + np.arange(batch.num_rows)),
                     batch.column("doc_id"),
                     pa.array(np.diff(at)),
                     pa.array(sums[at[1:]] - sums[at[:-1]]),
-                    pa.ListArray.from_arrays(pa.array(ends), pa.array((keys & 0xFFFFFFFF).astype(np.int32))),
+                    pa.ListArray.from_arrays(pa.array(ends), pa.array(words[first])),
+                    pa.ListArray.from_arrays(pa.array(ends), pa.array(words[first + 1])),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(times.astype(np.int32))),
+                    pa.ListArray.from_arrays(pa.array(rare), pa.array(words[is_rare])),
                 ],
-                ["row", "doc_id", "n_words", "backed_off", "pairs", "times"],
+                ["row", "doc_id", "n_words", "backed_off", "first", "second", "own", "rare"],
             )
             row += batch.num_rows
 
-    schema = "row long, doc_id long, n_words long, backed_off double, pairs array<int>, times array<int>"
+    schema = (
+        "row long, doc_id long, n_words long, backed_off double, "
+        "first array<long>, second array<long>, own array<int>, rare array<long>"
+    )
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pair_up, schema)
 
 
@@ -101,31 +126,45 @@ def score_documents(docs: DataFrame) -> DataFrame:
     words, or null, has a null score. Rows that repeat a doc_id count as
     documents of their own, so an exact copy makes its pairs seen.
     """
-    spark = docs.sparkSession
-    small_batches(spark)
+    small_batches(docs.sparkSession)
     counts = stored(word_counts(docs), "word-counts")
-    total = counts.agg(F.sum("n")).first()[0] or 1
-    top = counts.orderBy(F.desc("n"), "word").limit(VOCABULARY).collect()
-    words = np.array([r.word for r in top], dtype=np.int64).view(np.uint64)
-    order = np.argsort(words)
-    log_counts = np.log(np.array([r.n for r in top], dtype=float))[order]
-    rows = stored(_pairs(docs, words[order], log_counts, math.log(total)), "word-pairs")
-
-    exploded = rows.select("row", F.inline(F.arrays_zip("pairs", "times"))).withColumnsRenamed({"pairs": "pair", "times": "own"})
-    pair_counts = exploded.groupBy("pair").agg(F.sum("own").alias("n")).where("n > 1")
+    log_total = math.log(counts.agg(F.sum("n")).first()[0] or 1)
+    by_count = [F.desc("n"), F.col("word")]
+    vocabulary = stored(
+        counts.orderBy(by_count)
+        .limit(VOCABULARY)
+        .select("word", F.log("n").alias("log_n"), (F.row_number().over(Window.orderBy(by_count)) - 1).cast("long").alias("rank")),
+        "vocabulary",
+    )
+    rows = stored(_pairs(docs, vocabulary.toArrow(), log_total), "word-pairs")
+
+    pairs = rows.select("row", F.inline(F.arrays_zip("first", "second", "own")))
+    is_common = F.col("first").between(0, COMMON - 1) & F.col("second").between(0, COMMON - 1)
+    common = pairs.where(is_common)
+    common_counts = common.groupBy("first", "second").agg(F.sum("own").alias("n"))
+    common = common.join(F.broadcast(common_counts), ["first", "second"]).where("n > own")
+    others = pairs.where(~is_common).withColumn("n", F.sum("own").over(Window.partitionBy("first", "second"))).where("n > own")
+
     # log(pairs / first word) takes the place of log(BACKOFF * second word / all words).
-    logs = spark.createDataFrame([(i, float(x)) for i, x in enumerate(log_counts)], "word int, log_n double")
-    first, second = (logs.select(F.col("word").alias(c), F.col("log_n").alias(f"log_{c}")) for c in ("first", "second"))
-    model = (
-        pair_counts.withColumn("first", F.floor(F.col("pair") / VOCABULARY).cast("int"))
-        .withColumn("second", F.col("pair") % VOCABULARY)
-        .join(F.broadcast(first), "first")
-        .join(F.broadcast(second), "second")
-        .select("pair", "n", (F.lit(math.log(total) - math.log(BACKOFF)) - F.col("log_first") - F.col("log_second")).alias("shift"))
+    seen = common.unionByName(others)
+    for side in ("first", "second"):
+        logs = vocabulary.select(F.col("rank").alias(side), F.col("log_n").alias(f"log_{side}"))
+        seen = seen.join(F.broadcast(logs), side, "left")
+    gain = F.log(F.col("n") - F.col("own")) + F.lit(log_total - math.log(BACKOFF))
+    for side in ("log_first", "log_second"):
+        gain -= F.coalesce(side, F.lit(0.0))
+    # What the counts of rare words add to the backed-off scores, and take from those of seen pairs.
+    is_rare = lambda word: ~word.between(0, VOCABULARY - 1)
+    rare = rows.select("row", F.explode("rare").alias("word"), F.lit(1).alias("times")).unionByName(
+        others.where(is_rare(F.col("first")) | is_rare(F.col("second"))).select(
+            "row", F.explode(F.filter(F.array("first", "second"), is_rare)).alias("word"), (-F.col("own")).alias("times")
+        )
     )
-    seen = exploded.join(model, "pair").where("n > own")
-    gains = seen.groupBy("row").agg(
-        F.sum(F.col("own") * (F.log(F.col("n") - F.col("own")) + F.col("shift"))).alias("gain"), F.sum("own").alias("n_seen")
+    gains = (
+        seen.select("row", (F.col("own") * gain).alias("gain"), F.col("own").alias("n_seen"))
+        .unionByName(rare.join(counts, "word").select("row", (F.col("times") * F.log("n")).alias("gain"), F.lit(0).alias("n_seen")))
+        .groupBy("row")
+        .agg(F.sum("gain").alias("gain"), F.sum("n_seen").alias("n_seen"))
     )
     return rows.select("row", "doc_id", "n_words", "backed_off").join(gains, "row", "left").select(
         "doc_id",

@@ -101,7 +101,10 @@ def test_quality_on_held_out_documents(spark):
     assert {r.score for r in score_quality(table, unlabelled).collect() if r.doc_id < 5}
 
 
-def test_language_model_equals_brute_force(spark):
+@pytest.mark.parametrize("vocabulary, common", [(1 << 18, 1 << 10), (3, 2), (2, 0)])
+def test_language_model_equals_brute_force(spark, monkeypatch, vocabulary, common):
+    monkeypatch.setattr(lm_scoring, "VOCABULARY", vocabulary)
+    monkeypatch.setattr(lm_scoring, "COMMON", common)
     docs = [(1, "a b c a b"), (2, "a b x y"), (3, None), (4, ""), (5, "x y, A B"), (5, "x y, A B"), (None, "c a q")]
     texts = [re.findall("[a-z]+", (t or "").lower()) for _, t in docs]
     words, pairs = Counter(w for t in texts for w in t), Counter(p for t in texts for p in zip(t, t[1:]))
