@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from clickpulse.session import work_dir
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the cluster's shared work folder and read it back.
+def stored(df: DataFrame, name: str, options: dict[str, str] | None = None) -> DataFrame:
+    """Write ``df`` to the cluster's shared work folder, with Parquet ``options`` if given, and read it back.
 
     This cuts the lineage, and the rows outlive the executors that made them.
     """
     path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**options or {}).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickpulse.llm.components import stored
-from clickpulse.llm.words import NOT_ALPHANUMERIC, hashed_words, mix, slices, small_batches
+from clickpulse.llm.words import NOT_ALPHANUMERIC, hashed_words, slices, small_batches
 from clickpulse.sources.tables import table_path
 
 # Most frequent words of the corpus, which each worker holds with their counts.
@@ -29,6 +29,9 @@ VOCABULARY = 1 << 18
 # it. Any other pair makes up less than one part in so many of the corpus, so none fills a task.
 COMMON = 1 << 10
 
+# Sorted pairs take few bits as differences.
+PAIR_FILES = {"compression": "zstd", "parquet.writer.version": "PARQUET_2_0", "parquet.enable.dictionary": "false"}
+
 BACKOFF = 0.4
 
 # Words that a task counts before it sends the counts on.
@@ -56,10 +59,12 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 
 def _pairs(docs: DataFrame, vocabulary: pa.Table, log_total: float) -> DataFrame:
-    """Per document its number of words, the sum of their backed-off log scores, its distinct word pairs and its rare words.
+    """Per document its number of words, the sum of their backed-off log scores, its word pairs and its rare words.
 
-    A frequent word is given as its ``rank``, a rare one as its hash. The sum
-    leaves out the count of each rare word.
+    A frequent word is given as its ``rank``, a rare one as its hash. Two
+    frequent words make one number in ``pairs``, with how many ``times`` the
+    text has them; every pair with a rare word is in ``first`` and ``second``.
+    The sum leaves out the counts of rare words.
     """
     order = np.argsort(vocabulary["word"].to_numpy().view(np.uint64))
     shared = docs.sparkSession.sparkContext.broadcast(
@@ -83,35 +88,38 @@ def _pairs(docs: DataFrame, vocabulary: pa.Table, log_total: float) -> DataFrame
                 words = np.where(is_rare, words, ranks[place])
                 own += np.where(is_rare, 0.0, logs[place])
             sums = np.concatenate([[0.0], np.cumsum(own)])
-            text = np.repeat(np.arange(batch.num_rows, dtype=np.uint64), np.diff(at))
+            rare = np.concatenate([[0], np.cumsum(is_rare)])[at]
+
+            text = np.repeat(np.arange(batch.num_rows), np.diff(at))
             first = np.flatnonzero(text[1:] == text[:-1])
-            # The text's number above, a hash of the pair below.
-            bits = np.uint64(64 - batch.num_rows.bit_length())
-            pair = mix(mix(words[first].view(np.uint64)) + words[first + 1].view(np.uint64))
-            keys, where, times = np.unique(
-                (text[first] << bits) | (pair >> (np.uint64(64) - bits)), return_index=True, return_counts=True
-            )
-            first = first[where]
-            ends = np.searchsorted(text[first], np.arange(batch.num_rows + 1, dtype=np.uint64)).astype(np.int32)
-            rare = np.concatenate([[0], np.cumsum(is_rare)])[at].astype(np.int32)
+            with_rare = is_rare[first] | is_rare[first + 1]
+            odd, first = first[with_rare], first[~with_rare]
+            keys = text[first] * VOCABULARY**2 + words[first] * VOCABULARY + words[first + 1]
+            keys, times = np.unique(keys, return_counts=True)
+            rows = np.arange(batch.num_rows + 1)
+            ends, odd_ends = np.searchsorted(keys, rows * VOCABULARY**2), np.searchsorted(text[odd], rows)
+            lists = [
+                (ends, keys % VOCABULARY**2),
+                (ends, times.astype(np.int32)),
+                (odd_ends, words[odd]),
+                (odd_ends, words[odd + 1]),
+                (rare, words[is_rare]),
+            ]
             yield pa.record_batch(
                 [
                     pa.array(row + np.arange(batch.num_rows)),
                     batch.column("doc_id"),
                     pa.array(np.diff(at)),
                     pa.array(sums[at[1:]] - sums[at[:-1]]),
-                    pa.ListArray.from_arrays(pa.array(ends), pa.array(words[first])),
-                    pa.ListArray.from_arrays(pa.array(ends), pa.array(words[first + 1])),
-                    pa.ListArray.from_arrays(pa.array(ends), pa.array(times.astype(np.int32))),
-                    pa.ListArray.from_arrays(pa.array(rare), pa.array(words[is_rare])),
+                    *(pa.ListArray.from_arrays(pa.array(to.astype(np.int32)), pa.array(x)) for to, x in lists),
                 ],
-                ["row", "doc_id", "n_words", "backed_off", "first", "second", "own", "rare"],
+                ["row", "doc_id", "n_words", "backed_off", "pairs", "times", "first", "second", "rare"],
             )
             row += batch.num_rows
 
     schema = (
         "row long, doc_id long, n_words long, backed_off double, "
-        "first array<long>, second array<long>, own array<int>, rare array<long>"
+        "pairs array<long>, times array<int>, first array<long>, second array<long>, rare array<long>"
     )
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pair_up, schema)
 
@@ -136,17 +144,25 @@ def score_documents(docs: DataFrame) -> DataFrame:
         .select("word", F.log("n").alias("log_n"), (F.row_number().over(Window.orderBy(by_count)) - 1).cast("long").alias("rank")),
         "vocabulary",
     )
-    rows = stored(_pairs(docs, vocabulary.toArrow(), log_total), "word-pairs")
-
-    pairs = rows.select("row", F.inline(F.arrays_zip("first", "second", "own")))
-    is_common = F.col("first").between(0, COMMON - 1) & F.col("second").between(0, COMMON - 1)
-    common = pairs.where(is_common)
-    common_counts = common.groupBy("first", "second").agg(F.sum("own").alias("n"))
-    common = common.join(F.broadcast(common_counts), ["first", "second"]).where("n > own")
-    others = pairs.where(~is_common).withColumn("n", F.sum("own").over(Window.partitionBy("first", "second"))).where("n > own")
+    rows = stored(_pairs(docs, vocabulary.toArrow(), log_total), "word-pairs", PAIR_FILES)
+
+    pairs = rows.select("row", F.inline(F.arrays_zip("pairs", "times"))).withColumnRenamed("pairs", "pair")
+    ranks = {"first": F.expr(f"pair div {VOCABULARY}"), "second": F.col("pair") % VOCABULARY}
+    is_common = (ranks["first"] < COMMON) & (ranks["second"] < COMMON)
+    common_counts = pairs.where(is_common).groupBy("pair").agg(F.sum("times").alias("n"))
+    common = pairs.where(is_common).join(F.broadcast(common_counts), "pair")
+    others = pairs.where(~is_common).withColumn("n", F.sum("times").over(Window.partitionBy("pair")))
+    # A row for each place that has a rare word.
+    with_rare = (
+        rows.select("row", F.inline(F.arrays_zip("first", "second")), F.lit(1).alias("times"))
+        .withColumn("n", F.count("*").over(Window.partitionBy("first", "second")))
+        .withColumn("own", F.count("*").over(Window.partitionBy("first", "second", "row")))
+        .where("n > own")
+    )
 
     # log(pairs / first word) takes the place of log(BACKOFF * second word / all words).
-    seen = common.unionByName(others)
+    seen = common.unionByName(others).where("n > times").withColumns(ranks | {"own": F.col("times")}).drop("pair")
+    seen = seen.unionByName(with_rare)
     for side in ("first", "second"):
         logs = vocabulary.select(F.col("rank").alias(side), F.col("log_n").alias(f"log_{side}"))
         seen = seen.join(F.broadcast(logs), side, "left")
@@ -154,15 +170,13 @@ def score_documents(docs: DataFrame) -> DataFrame:
     for side in ("log_first", "log_second"):
         gain -= F.coalesce(side, F.lit(0.0))
     # What the counts of rare words add to the backed-off scores, and take from those of seen pairs.
-    is_rare = lambda word: ~word.between(0, VOCABULARY - 1)
-    rare = rows.select("row", F.explode("rare").alias("word"), F.lit(1).alias("times")).unionByName(
-        others.where(is_rare(F.col("first")) | is_rare(F.col("second"))).select(
-            "row", F.explode(F.filter(F.array("first", "second"), is_rare)).alias("word"), (-F.col("own")).alias("times")
-        )
+    members = F.filter(F.array("first", "second"), lambda word: ~word.between(0, VOCABULARY - 1))
+    rare = rows.select("row", F.explode("rare").alias("word"), F.lit(1).alias("sign")).unionByName(
+        with_rare.select("row", F.explode(members).alias("word"), F.lit(-1).alias("sign"))
     )
     gains = (
-        seen.select("row", (F.col("own") * gain).alias("gain"), F.col("own").alias("n_seen"))
-        .unionByName(rare.join(counts, "word").select("row", (F.col("times") * F.log("n")).alias("gain"), F.lit(0).alias("n_seen")))
+        seen.select("row", (F.col("times") * gain).alias("gain"), F.col("times").alias("n_seen"))
+        .unionByName(rare.join(counts, "word").select("row", (F.col("sign") * F.log("n")).alias("gain"), F.lit(0).alias("n_seen")))
         .groupBy("row")
         .agg(F.sum("gain").alias("gain"), F.sum("n_seen").alias("n_seen"))
     )
