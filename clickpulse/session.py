@@ -6,6 +6,7 @@ import contextlib
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 TZ_KEY = "spark.sql.session.timeZone"
@@ -56,6 +57,17 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """A ``file:`` URI as a plain local path."""
-    return path[len("file:"):] if path.startswith("file:") else path
+def saved_line(spark: SparkSession, path: str) -> str | None:
+    """The line that ``save_line`` left at ``path``, or None if there is none."""
+    try:
+        row = spark.read.text(path).first()
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return row[0] if row else None
+
+
+def save_line(spark: SparkSession, path: str, line: str) -> None:
+    """Keep one line of text at ``path``, which no run has written before."""
+    spark.createDataFrame([(line,)], "value string").coalesce(1).write.mode("errorifexists").text(path)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.schemas import TOPIC_SCHEMA
+from clickpulse.session import save_line, saved_line
 
 EARLIEST = "earliest"
 LATEST = "latest"
@@ -28,6 +29,7 @@ def event_stream_source(
     starting_offsets: str = LATEST,
     max_per_trigger: int | None = None,
     spread: int | None = None,
+    checkpoint: str | None = None,
 ) -> DataFrame:
     """Subscribe to the event topic as a stream of keyed binary records.
 
@@ -40,6 +42,10 @@ def event_stream_source(
     same columns: ``earliest`` takes the files already there, ``latest`` only
     files written after the call (older files are listed but their rows are
     filtered out). Nothing is decoded or filtered.
+
+    Give a ``latest`` file stream the query's ``checkpoint``: the time of its
+    first start is kept there, so a restart also takes the files that came
+    while the job was down. Kafka offsets need no such help.
     """
     if starting_offsets not in (EARLIEST, LATEST):
         raise ValueError("starting_offsets must be 'earliest' or 'latest'")
@@ -65,12 +71,24 @@ def event_stream_source(
     records = reader.parquet(path)
     if starting_offsets == LATEST:
         # Skip the backlog: keep only files modified after the subscription starts.
-        started = F.timestamp_micros(F.lit(int(time.time() * 1_000_000)))
+        started = F.timestamp_micros(F.lit(_first_start(spark, checkpoint)))
         records = records.filter(F.col("_metadata.file_modification_time") > started)
     records = records.select("key", "value", "topic", "partition", "offset", "timestamp")
     return records.repartition(spread) if spread else records
 
 
+def _first_start(spark: SparkSession, checkpoint: str | None) -> int:
+    """Microseconds since 1970 at the first start from ``checkpoint``; without one, now."""
+    now = int(time.time() * 1_000_000)
+    if checkpoint is None:
+        return now
+    marker = f"{checkpoint.rstrip('/')}/first-start"
+    saved = saved_line(spark, marker)
+    if saved is None:
+        save_line(spark, marker, str(now))
+    return int(saved or now)
+
+
 def publish_messages(
     messages: DataFrame,
     *,

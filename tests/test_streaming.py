@@ -126,6 +126,21 @@ def test_latest_offsets_skip_the_backlog(spark, sf001, scratch):
         event_stream_source(spark, path=sf001, starting_offsets="middle")
 
 
+def test_latest_takes_what_came_while_the_job_was_down(spark, scratch):
+    def run():
+        stream = event_stream_source(spark, path=f"{scratch}/src", starting_offsets="latest", checkpoint=f"{scratch}/ckpt")
+        stream.writeStream.format("parquet").option("path", f"{scratch}/out").option(
+            "checkpointLocation", f"{scratch}/ckpt").trigger(availableNow=True).start().awaitTermination()
+        return sorted(r.offset for r in spark.read.schema(TOPIC_SCHEMA).parquet(f"{scratch}/out").collect())
+
+    with utc(spark):
+        _stage(spark, f"{scratch}/src", [0])
+        assert run() == []
+        spark.createDataFrame(_records(1, TRACE[1]), TOPIC_SCHEMA).write.parquet(f"{scratch}/src/b=01")
+        assert run() == [100, 101]
+        assert run() == [100, 101]
+
+
 def test_replay_matches_real_stream_on_topic_batches(spark, sf001, scratch):
     """Five arrival-time batches of the real topic: the stream's changelog and
     the closed-form replay agree batch by batch."""
