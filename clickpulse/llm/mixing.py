@@ -135,12 +135,12 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     row = F.monotonically_increasing_id()
     numbered = stored(docs.withColumn("_row", row), "numbered")
     plan = mix_sources(numbered.select(F.col("_row").alias("doc_id"), "text", "source"), **options)
-    plan = plan.where("taken > 0").select(F.col("doc_id").alias("_row"), "size", "taken")
-    repeats = F.expr("sequence(0L, div(taken - 1, size))")
+    plan = plan.where("taken > 0").select(F.col("doc_id").alias("_row"), F.col("size").alias("_size"), F.col("taken").alias("_taken"))
+    repeats = F.expr("sequence(0L, div(_taken - 1, _size))")
     parts = numbered.join(plan, "_row").withColumn("_round", F.explode(repeats))
-    words = F.least("size", F.col("taken") - F.col("_round") * F.col("size")).cast("int")
+    words = F.least("_size", F.col("_taken") - F.col("_round") * F.col("_size")).cast("int")
     head = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0)), F.lit(1), words), "")
-    text = F.when(words < F.col("size"), head).otherwise(F.col("text"))
+    text = F.when(words < F.col("_size"), head).otherwise(F.col("text"))
     return parts.select(*[text.alias(c) if c == "text" else F.col(c) for c in docs.columns])
 
 

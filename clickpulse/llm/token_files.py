@@ -59,15 +59,15 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     """Encode the ``text`` of every row and write the ids, closed by ``end_id``, to ``path``.
 
     ``docs`` needs an integer ``doc_id`` and a ``text``; its other columns are
-    written as metadata, but for those with a name that the files use
-    themselves. A null text is written as an empty one: only the end id. Rows
+    written as metadata, but for those with a name that the files or their
+    reader use themselves. A null text is written as an empty one: only the end id. Rows
     that repeat a doc_id are all written, one after the other. ``files``
     defaults to the session's number of shuffle partitions.
     """
     spark = docs.sparkSession
     small_batches(spark)
     own = StructType.fromDDL(_OWN)
-    kept = [c for c in docs.columns if c != "text" and c not in own.names]
+    kept = [c for c in docs.columns if c not in ("text", "start", *own.names)]
     schema = StructType([*docs.select(*kept).schema.fields, *own.fields])
     shared = spark.sparkContext.broadcast(tokenizer_json(tokenizer_path))
 
@@ -102,8 +102,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     rows = spark.read.parquet(path)
     sizes = rows.groupBy("file_no").agg(F.max(F.col("start_in_file") + F.col("n_tokens")).alias("size"))
     before = Window.orderBy("file_no").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
-    offsets = sizes.select("file_no", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("offset"))
-    return rows.join(F.broadcast(offsets), "file_no").withColumn("start", F.col("offset") + F.col("start_in_file")).drop("offset")
+    offsets = sizes.select("file_no", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("_before"))
+    return rows.join(F.broadcast(offsets), "file_no").withColumn("start", F.col("_before") + F.col("start_in_file")).drop("_before")
 
 
 def with_checksum(tokens: DataFrame) -> DataFrame:
