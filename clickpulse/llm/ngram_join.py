@@ -207,41 +207,87 @@ def _family_sets(docs: DataFrame, members: DataFrame, n: int) -> DataFrame:
     return docs.where("doc_id is not null").mapInArrow(rebuild, "doc_id long, grams binary").join(members, "doc_id")
 
 
-def _linked(sets: DataFrame, percent: int, block_ngrams: int) -> DataFrame:
+def _sized(members: DataFrame) -> DataFrame:
+    """Rows (doc_id, node, family, n) of families of two or more documents, with their family's ``ngrams`` and ``documents``."""
+    sizes = members.groupBy("family").agg(F.sum("n").alias("ngrams"), F.count("n").alias("documents"))
+    return members.join(sizes.where("documents > 1"), "family")
+
+
+def _with_partners(docs: DataFrame, members: DataFrame, n: int, percent: int, block_ngrams: int) -> DataFrame:
+    """``members`` without those documents of large families that cannot link with any other.
+
+    Documents that share only a passage can form a very large family. Most of
+    their n-grams occur in no other document, which rules a link out before
+    any two documents are compared.
+    """
+    large = members.where(F.col("ngrams") > block_ngrams)
+    if large.isEmpty():
+        return members
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for grams in batch.column("grams"):
+                raw = grams.as_py()
+                node = np.frombuffer(hashlib.blake2b(raw, digest_size=16).digest(), dtype=np.int64)[0]
+                values = np.frombuffer(raw, dtype=np.int64)
+                yield pa.record_batch([pa.array(values), pa.array(np.full(len(values), node))], ["gram", "node"])
+
+    grams = _family_sets(docs, large, n).select("grams").mapInArrow(spread, "gram long, node long")
+    single = grams.groupBy("gram").agg(F.count("node").alias("times"), F.min("node").alias("node")).where("times = 1")
+    alone = single.groupBy("node").agg(F.count("gram").alias("alone"))
+    # A partner holds at least ``percent`` per cent of a document's n-grams.
+    without = alone.join(large, "node").where(100 * F.col("alone") > (100 - percent) * F.col("n")).select("node")
+    left = members.join(without, "node", "left_anti").select("doc_id", "node", "family", "n")
+    return stored(_sized(left), "members")
+
+
+def _linked(sets: DataFrame, members: DataFrame, percent: int, block_ngrams: int) -> DataFrame:
     """Edges that connect the documents of each family as their links do.
 
     A family of more n-grams than ``block_ngrams`` is searched block by block.
     All its blocks hold the same few pivots, which join most of the groups of
-    the blocks; the documents that are left outside the family's largest group
-    are then searched for in every block.
+    the blocks. The documents that are left outside the family's largest group
+    are dealt into parts of the same size, and each part is searched for in
+    every block, so that no search holds more than a part and a block.
     """
-    blocks = F.ceil(F.col("ngrams") / block_ngrams)
+    blocks = F.ceil(F.col("ngrams") / block_ngrams).cast("long")
     first = sets.withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks)).withColumn("query", F.lit(True))
-    large = first.where(blocks > 1)
+    large = members.where(blocks > 1)
     if large.isEmpty():
         return _searched(first, percent)
-    everywhere = F.explode(F.sequence(F.lit(0).cast("long"), blocks.cast("long") - 1))
     pivots = (
-        large.where(F.pmod(F.xxhash64("doc_id", F.lit("pivot")), F.col("documents")) < PIVOTS)
+        first.where(blocks > 1)
+        .where(F.pmod(F.xxhash64("doc_id", F.lit("pivot")), F.col("documents")) < PIVOTS)
         .withColumn("home", F.col("block"))
-        .withColumn("block", everywhere)
+        .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
         .where("block != home")
         .drop("home")
     )
     found = stored(_searched(first.unionByName(pivots), percent), "links")
     groups = connected_components(found).withColumnRenamed("node", "doc_id")
     grouped = large.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    counts = grouped.groupBy("family", "component").count()
-    largest = counts.groupBy("family").agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
-    rest = (
-        grouped.join(largest, "family")
-        .where("component != largest")
-        .withColumn("home", F.col("block"))
-        .withColumn("block", everywhere)
+    counts = grouped.groupBy("family", "component").agg(F.count("n").alias("count"), F.sum("n").alias("held"))
+    # One row for each large family, of which there are few.
+    rest = counts.groupBy("family").agg(
+        F.max_by("component", F.struct("count", "component")).alias("largest"),
+        F.ceil((F.sum("held") - F.max_by("held", F.struct("count", "component"))) / block_ngrams).cast("long").alias("parts"),
+    )
+    part = F.when(F.col("component") != F.col("largest"), F.pmod(F.xxhash64("doc_id", F.lit("part")), F.col("parts")))
+    # Search number part * blocks + block: a block's documents are in it for every part, those of a part for every block.
+    place = lambda part, block, query: F.struct((part * blocks + block).alias("block"), query.alias("query"))
+    upto = lambda count: F.sequence(F.lit(0).cast("long"), count - 1)
+    as_target = F.transform(upto(F.col("parts")), lambda p: place(p, F.col("block"), F.coalesce(p == F.col("part"), F.lit(False))))
+    elsewhere = F.transform(F.filter(upto(blocks), lambda b: b != F.col("block")), lambda b: place(F.col("part"), b, F.lit(True)))
+    again = (
+        first.where(blocks > 1)
+        .join(groups, "doc_id", "left")
+        .withColumn("component", F.coalesce("component", "doc_id"))
+        .join(F.broadcast(rest.where("parts > 0")), "family")
+        .withColumn("part", part)
+        .withColumn("place", F.explode(F.when(F.col("part").isNull(), as_target).otherwise(F.concat(as_target, elsewhere))))
+        .select("family", "place.block", "doc_id", "place.query", "grams")
     )
-    here = grouped.join(rest.where("block = home").select("doc_id", F.lit(True).alias("outside")), "doc_id", "left")
-    again = here.withColumn("query", F.coalesce("outside", F.lit(False))).select(first.columns)
-    return found.union(_searched(again.unionByName(rest.where("block != home").select(first.columns)), percent))
+    return found.union(_searched(again, percent))
 
 
 def ngram_jaccard_join(
@@ -272,10 +318,9 @@ def ngram_jaccard_join(
     originals = usable.groupBy("digest").agg(
         F.min("doc_id").alias("original"), F.min("node").alias("node"), F.min("n_shingles").alias("n")
     )
-    in_family = originals.join(families, "node").select(F.col("original").alias("doc_id"), "family", "n")
-    sizes = in_family.groupBy("family").agg(F.sum("n").alias("ngrams"), F.count("n").alias("documents"))
-    members = stored(in_family.join(sizes, "family"), "members")
-    links = connected_components(_linked(_family_sets(docs, members, ngram), percent, block_ngrams))
+    in_family = originals.join(families, "node").select(F.col("original").alias("doc_id"), "node", "family", "n")
+    members = _with_partners(docs, stored(_sized(in_family), "members"), ngram, percent, block_ngrams)
+    links = connected_components(_linked(_family_sets(docs, members, ngram), members, percent, block_ngrams))
     return (
         signed.join(originals.select("digest", "original"), "digest", "left")
         .join(links.withColumnRenamed("node", "original"), "original", "left")

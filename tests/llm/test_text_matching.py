@@ -5,7 +5,9 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from clickpulse.llm import ngram_join
 from clickpulse.llm.components import connected_components
 from clickpulse.llm.decontamination import benchmark_overlap, remove_benchmark_passages
 from clickpulse.llm.ngram_join import find_links, ngram_jaccard_join
@@ -50,6 +52,27 @@ def test_groups_equal_brute_force(spark, near_copies, block_ngrams):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == groups(near_copies, 4, 85)
 
 
+def test_searches_of_a_shared_passage_are_bounded(spark, monkeypatch):
+    rng = random.Random(9)
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    passage, docs = words(60), []
+    for _ in range(60):  # pairs of near copies, all with the same passage
+        own = words(40)
+        docs += [" ".join(passage + own), " ".join(passage + own[:-1] + words(1))]
+    docs = list(enumerate(docs + [" ".join(passage + words(40)) for _ in range(60)]))
+    held = []
+
+    def searched(members, percent, search=ngram_join._searched):
+        sizes = members.groupBy("family", "block").agg(F.sum(F.length("grams") / 8).alias("ngrams"))
+        held.extend(r.ngrams for r in sizes.collect())
+        return search(members, percent)
+
+    monkeypatch.setattr(ngram_join, "_searched", searched)
+    found = ngram_jaccard_join(spark.createDataFrame(docs, "doc_id long, text string"), 4, 85, 2000).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == groups(docs, 4, 85)
+    assert max(held) < 3 * 2000 < sum(len(ngrams(t, 4)) for _, t in docs) / 2
+
+
 def test_join_of_odd_tables(spark):
     schema = "doc_id long, text string, component string, node int"
     assert ngram_jaccard_join(spark.createDataFrame([], schema)).count() == 0
