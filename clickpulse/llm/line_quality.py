@@ -117,8 +117,10 @@ class LineModel:
     spread: np.ndarray
     weights: np.ndarray
     steps: np.ndarray
-    slope: float = 1.0
+    slope: float = 0.0
     level: float = 0.0
+    #: False if the labels held no two classes to tell apart; every score is then one half and says nothing.
+    fitted: bool = False
 
     def good_share(self, features: np.ndarray, size: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Length-weighted mean of the lines' probabilities of being good."""
@@ -171,15 +173,24 @@ def fit_line_model(features: np.ndarray, size: np.ndarray, at: np.ndarray, good:
     share = model.good_share(features, size, at)
     inputs = np.stack([share, np.ones_like(share)], axis=1)
     fitted = _ascend(lambda v: (good - 1 / (1 + np.exp(-np.clip(inputs @ v, -50, 50)))) @ inputs / len(good), np.array([4.0, -2.0]), 1500, 0.1)
-    model.slope, model.level = max(float(fitted[0]), 0.0), float(fitted[1])
+    model.slope, model.level, model.fitted = max(float(fitted[0]), 0.0), float(fitted[1]), True
     return model
 
 
 def train_line_model(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> LineModel:
-    """Fit the model on at most ``most`` documents with a ``quality`` of 0 or 1, drawn by a hash of their doc_id."""
+    """Fit the model on at most ``most`` documents with a ``quality`` of 0 or 1, drawn by a hash of their doc_id.
+
+    Either class has up to half of the places, and those that the other leaves
+    free, so a rare class is there too. The scores still follow the classes'
+    shares among all labelled documents.
+    """
     small_batches(docs.sparkSession)
-    chosen = labels.where("quality in (0, 1) and doc_id is not null").select("doc_id", "quality")
-    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(most)
+    usable = labels.where("quality in (0, 1) and doc_id is not null").select("doc_id", F.col("quality").cast("long").alias("quality"))
+    usable = usable.join(docs.select("doc_id"), "doc_id", "left_semi")
+    there = {0: 0, 1: 0} | {r.quality: r.n for r in usable.groupBy("quality").agg(F.count("doc_id").alias("n")).collect()}
+    taken = {c: min(there[c], max(most // 2, most - there[1 - c])) for c in there}
+    bad, good = (usable.where(F.col("quality") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(taken[c]) for c in (0, 1))
+    chosen = bad.union(good)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -198,7 +209,10 @@ def train_line_model(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DO
     features = np.frombuffer(b"".join(r.features for r in rows), dtype=np.float32).reshape(-1, width).astype(float)
     size = np.frombuffer(b"".join(r.sizes for r in rows), dtype=np.int64)
     at = np.concatenate([[0], np.cumsum([len(r.sizes) // 8 for r in rows], dtype=np.int64)])
-    return fit_line_model(features, size, at, np.array([r.quality for r in rows]))
+    model = fit_line_model(features, size, at, np.array([r.quality for r in rows]))
+    if model.fitted:
+        model.level += float(np.log(there[1] / taken[1]) - np.log(there[0] / taken[0]))
+    return model
 
 
 def score_quality(docs: DataFrame, model: LineModel, keep: list[str] | None = None) -> DataFrame:
@@ -226,8 +240,12 @@ def held_out(doc_id: str = "doc_id"):
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quality of every document, learned from the labels of three quarters of the ids."""
+    """Quality of every document, learned from the labels of three quarters of the ids.
+
+    If these labels don't hold both classes, no document is predicted to be bad.
+    """
     docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text")
     labels = spark.read.parquet(table_path(data_dir, "labels")).where(~held_out())
-    scored = score_quality(docs, train_line_model(docs, labels), ["doc_id"])
-    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
+    model = train_line_model(docs, labels)
+    good = F.col("score") >= (GOOD_FROM if model.fitted else 0.0)
+    return score_quality(docs, model, ["doc_id"]).select("doc_id", held_out().alias("held_out"), "score", good.cast("int").alias("predicted"))

@@ -22,8 +22,13 @@ from clickpulse.sources.tables import table_path
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose lines look bad to a model learned from the ``labels`` table."""
+    """Drop documents whose lines look bad to a model learned from the ``labels`` table.
+
+    Labels of one class only, or none, teach nothing; all documents stay then.
+    """
     model = train_line_model(docs, spark.read.parquet(table_path(data_dir, "labels")))
+    if not model.fitted:
+        return docs
     return score_quality(docs, model).where(F.col("score") >= GOOD_FROM).select(docs.columns)
 
 
