@@ -12,16 +12,18 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clickpulse.llm.components import stored
 from clickpulse.llm.words import NOT_ALPHANUMERIC, slices, small_batches, span_hashes, text_buffer, word_spans
 from clickpulse.sources.tables import table_path
 
 WINDOW = 10
 
-# Characters of benchmark text in one automaton. A larger benchmark is taken in several, one after the other.
+# Characters of benchmark text in one automaton. A larger benchmark is taken in several, one after the other, and the passages found are stored in between.
 AUTOMATON_CHARS = 2_000_000
 
 _FILTER_BITS = 20
@@ -132,17 +134,14 @@ class PassageAutomaton:
                 low, row = end, row + 1
 
 
-def benchmark_automata(benchmark: DataFrame, window: int, chars: int = AUTOMATON_CHARS) -> Iterator[PassageAutomaton]:
-    """One automaton for each part of the benchmark of about ``chars`` characters, so that each has a bounded size."""
-    total = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
-    parts = -(-total // chars)
-    named = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("name"), F.col("text").cast("string"))
-    for part in range(parts):
-        rows = named.where(F.pmod(F.xxhash64("name", "text"), F.lit(parts)) == part).collect()
-        data, bounds = text_buffer(pa.array([r.text for r in rows], pa.string()))
-        starts, ends = word_spans(data, bounds, NOT_ALPHANUMERIC)
-        words, at = span_hashes(data, starts, ends), np.searchsorted(starts, bounds)
-        yield PassageAutomaton(((r.name, words[at[i] : at[i + 1]].tolist()) for i, r in enumerate(rows)), window)
+def benchmark_automaton(benchmark: DataFrame, window: int, part: int = 0, parts: int = 1) -> PassageAutomaton:
+    """The automaton of one of ``parts`` parts of the benchmark's different items."""
+    items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("name"), F.col("text").cast("string"))
+    rows = items.where(F.pmod(F.xxhash64("name", "text"), F.lit(parts)) == part).distinct().collect()
+    data, bounds = text_buffer(pa.array([r.text for r in rows], pa.string()))
+    starts, ends = word_spans(data, bounds, NOT_ALPHANUMERIC)
+    words, at = span_hashes(data, starts, ends), np.searchsorted(starts, bounds)
+    return PassageAutomaton(((r.name, words[at[i] : at[i + 1]].tolist()) for i, r in enumerate(rows)), window)
 
 
 def _merged(spans: list[tuple[int, ...]]) -> list[list[int]]:
@@ -158,6 +157,11 @@ def _merged(spans: list[tuple[int, ...]]) -> list[list[int]]:
 
 
 _OVERLAP = "n_words long, spans array<struct<first: long, end: long, first_byte: long, end_byte: long>>, items array<string>"
+_SPAN = ("first", "end", "first_byte", "end_byte")
+_SPANS = pa.list_(pa.struct([(name, pa.int64()) for name in _SPAN]))
+
+# Numbers the documents while a large benchmark is searched for.
+_ROW = "_overlap_row"
 
 
 def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, chars: int = AUTOMATON_CHARS) -> DataFrame:
@@ -179,21 +183,42 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     """
     small_batches(docs.sparkSession)
     kept = [c for c in docs.columns if c not in ("n_words", "spans", "items")]
-    out = docs.select(
-        *kept,
-        F.lit(0).cast("long").alias("n_words"),
-        F.expr("cast(array() as array<struct<first: long, end: long, first_byte: long, end_byte: long>>)").alias("spans"),
-        F.expr("cast(array() as array<string>)").alias("items"),
+    parts = -(-(benchmark.agg(F.sum(F.length("text"))).first()[0] or 0) // chars)
+    if parts <= 1:
+        return _marked(docs.select(*kept), benchmark_automaton(benchmark, window))[0]
+    numbered = stored(docs.select(*kept, F.monotonically_increasing_id().alias(_ROW)), "numbered")
+    found = None
+    for part in range(parts):
+        marked, shared = _marked(numbered.select(_ROW, "text"), benchmark_automaton(benchmark, window, part, parts))
+        passages = stored(marked.where("size(spans) > 0").select(_ROW, "spans", "items"), "passages")
+        shared.destroy()  # before the next automaton is built
+        found = passages if found is None else found.union(passages)
+    together = found.groupBy(_ROW).agg(F.flatten(F.collect_list("spans")).alias("spans"), F.flatten(F.collect_list("items")).alias("items"))
+    together = together.mapInArrow(_join_passages, together.schema).withColumnsRenamed({"spans": "_spans", "items": "_items"})
+    counted, _ = _marked(numbered, PassageAutomaton([], window))
+    return counted.join(together, _ROW, "left").select(
+        *kept, "n_words", F.coalesce("_spans", "spans").alias("spans"), F.coalesce("_items", "items").alias("items")
     )
-    schema = StructType([*docs.select(*kept).schema.fields, *StructType.fromDDL(_OVERLAP).fields])
-    automata = benchmark_automata(benchmark, window, chars)
-    for automaton in [next(automata, PassageAutomaton([], window)), *automata]:
-        out = out.mapInArrow(_marker(docs.sparkSession.sparkContext.broadcast(automaton)), schema)
-    return out
+
+
+def _marked(docs: DataFrame, automaton: PassageAutomaton) -> tuple[DataFrame, Broadcast]:
+    """``docs`` with the passages of one automaton, and the automaton as the workers share it."""
+    schema = StructType([*docs.schema.fields, *StructType.fromDDL(_OVERLAP).fields])
+    shared = docs.sparkSession.sparkContext.broadcast(automaton)
+    return docs.mapInArrow(_marker(shared), schema), shared
+
+
+def _join_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the spans and items that several automata found in the same text."""
+    for batch in batches:
+        spans, items = batch.column("spans"), batch.column("items")
+        joined = [[dict(zip(_SPAN, s)) for s in _merged([tuple(s[k] for k in _SPAN) for s in row])] for row in spans.to_pylist()]
+        names = [sorted(set(row)) for row in items.to_pylist()]
+        yield pa.record_batch([batch.column(_ROW), pa.array(joined, spans.type), pa.array(names, items.type)], [_ROW, "spans", "items"])
 
 
 def _marker(shared):
-    """A function over record batches that adds one automaton's passages to those found before."""
+    """A function over record batches that adds an automaton's passages."""
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = shared.value
@@ -210,17 +235,13 @@ def _marker(shared):
                         place = int(starts[first] - bounds[row]), int(ends[end - 1] - bounds[row])
                         spans.append((first - int(rows[row]) , end - int(rows[row]), *place))
                     items.update(names)
-            spans, items = batch.column("spans"), batch.column("items")
-            if found:
-                all_spans, all_items = spans.to_pylist(), items.to_pylist()
-                for row, (new, names) in found.items():
-                    before = [(s["first"], s["end"], s["first_byte"], s["end_byte"]) for s in all_spans[row]]
-                    all_spans[row] = [dict(zip(("first", "end", "first_byte", "end_byte"), s)) for s in _merged(before + new)]
-                    all_items[row] = sorted({*all_items[row], *names})
-                spans, items = pa.array(all_spans, spans.type), pa.array(all_items, items.type)
-            names = batch.schema.names
-            columns = dict(zip(names, batch.columns)) | {"n_words": pa.array(np.diff(rows)), "spans": spans, "items": items}
-            yield pa.record_batch([columns[c] for c in names], names)
+            all_spans: list[list] = [[] for _ in range(batch.num_rows)]
+            all_items: list[list] = [[] for _ in range(batch.num_rows)]
+            for row, (new, names) in found.items():
+                all_spans[row] = [dict(zip(_SPAN, s)) for s in _merged(new)]
+                all_items[row] = sorted(names)
+            columns = [pa.array(np.diff(rows)), pa.array(all_spans, _SPANS), pa.array(all_items, pa.list_(pa.string()))]
+            yield pa.record_batch([*batch.columns, *columns], [*batch.schema.names, "n_words", "spans", "items"])
 
     return mark
 

@@ -2,6 +2,7 @@
 
 import random
 import re
+import weakref
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clickpulse.llm import ngram_join
 from clickpulse.llm.components import connected_components
-from clickpulse.llm.decontamination import benchmark_overlap, remove_benchmark_passages
+from clickpulse.llm.decontamination import PassageAutomaton, benchmark_overlap, remove_benchmark_passages
 from clickpulse.llm.ngram_join import find_links, ngram_jaccard_join
 
 
@@ -126,6 +127,22 @@ def test_overlap_equals_brute_force(spark, chars):
     assert found == passages(docs, items, 4)
 
 
+def test_one_automaton_is_held_at_a_time(spark, monkeypatch):
+    alive, held, build = weakref.WeakSet(), [], PassageAutomaton.__init__
+
+    def counted(self, *args):
+        alive.add(self)
+        held.append(len(alive))
+        build(self, *args)
+
+    monkeypatch.setattr(PassageAutomaton, "__init__", counted)
+    docs = spark.createDataFrame([(1, "a b c d e f")], "doc_id long, text string")
+    items = spark.createDataFrame([(i, f"{w} x y z") for i, w in enumerate(["a b c", "d e f", "g h i", "k l m"])], "item_id long, text string")
+    row = benchmark_overlap(docs, items, 3, 10).first()
+    assert (row.n_words, [(s.first, s.end) for s in row.spans], row["items"]) == (6, [(0, 6)], ["0", "1"])
+    assert len(held) > 2 and max(held) == 1
+
+
 def test_passages_are_cut_and_copies_dropped(spark):
     docs = [(1, "é One two, three four! five six é", 7), (2, None, 7), (3, "two three four", 7), (4, "", 7)]
     items = spark.createDataFrame([("x", "TWO three four"), (None, None)], "item_id string, text string")
