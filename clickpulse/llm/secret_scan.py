@@ -1,8 +1,9 @@
 """Find secrets in documents, with a random forest that sorts out false alarms.
 
-A pattern finds candidates: long words that mix letters and digits. The forest
-is trained on findings that people have labelled. It sees what a candidate is
-made of, how much of it common words explain, and what stands around it.
+Two patterns find candidates: long words that mix letters and digits, and
+whatever is assigned to a name such as ``password``. The forest is trained on
+findings that people have labelled. It sees what a candidate is made of, how
+much of it common words explain, and what stands around it.
 """
 
 from __future__ import annotations
@@ -28,9 +29,42 @@ COMMON_PARTS = (
 )
 
 SECRET_WORDS = "token|secret|passw|pwd|key|auth|credential|bearer|api"
+PASSWORD_WORDS = "passw|pwd|secret"
 HARMLESS_WORDS = "sha|md5|hash|digest|checksum|commit|revision|uuid|etag|version|id|see|from"
 
-FEATURES = ("size", "digits", "capitals", "marks", "turns", "turns_per_char", "common", "hex_only", "said_secret", "said_harmless", "quoted", "test_path")
+FEATURES = ("size", "digits", "capitals", "marks", "turns", "turns_per_char", "common", "hex_only", "said_secret", "said_password", "assigned", "said_harmless", "quoted", "test_path")
+
+# A name with a secret word in it, and = or : after it.
+_NAME = rf"(?:{SECRET_WORDS})[\w\-.]*+[\"'`\]]*+[\x20\x09]*+[=:]++>?"
+# What is assigned: a quoted text on one line, or all up to the next white space but for closing marks; not one more such name.
+_VALUE = rf"(?![\"'`]?[\w\-.]*?{_NAME}\s)(?:([\"'`])[^\r\n]+?(?<!\\)\2|\S+?(?=[,;\"'`]*+(?:\s|$)))"
+ASSIGNMENT = rf"(?i){_NAME}\s*+({_VALUE})"
+
+
+def _assigned(text: Column, words: Column) -> Column:
+    """The values that a text assigns to names with a secret word, as an array of findings."""
+    # Between the values lie the gaps of the text, each with the name that ends it.
+    whole, values, gaps = (F.regexp_extract_all(text, F.lit(ASSIGNMENT), F.lit(0)), F.regexp_extract_all(text, F.lit(ASSIGNMENT), F.lit(1)), F.split(text, ASSIGNMENT))
+    rows = F.arrays_zip(whole.alias("whole"), values.alias("value"), F.slice(gaps, 1, F.size(whole)).alias("gap"))
+    ended = F.transform(
+        rows,
+        lambda r, i: F.regexp_count(
+            F.concat(F.when(i > 0, F.get(values, i - 1)).otherwise(F.lit("")), r["gap"], F.substring(r["whole"], F.lit(1), F.length(r["whole"]) - F.length(r["value"]))),
+            F.lit(r"\S\s"),
+        ),
+    )
+    word_no = lambda i: F.aggregate(F.slice(ended, F.lit(1), i + 1), F.lit(0), lambda n, k: n + k)
+    return F.transform(rows, lambda r, i: _finding(words, word_no(i), F.regexp_replace(r["value"], r"^([\"'`])(.+)\1$|^[\"'`]+(?=.)", "$2")))
+
+
+def _finding(words: Column, word_no: Column, candidate: Column) -> Column:
+    return F.struct(
+        word_no.alias("word_no"),
+        F.get(words, word_no).alias("word"),
+        F.concat_ws(" ", F.get(words, word_no - 2), F.get(words, word_no - 1)).alias("before"),
+        F.get(words, word_no + 1).alias("after"),
+        candidate.alias("candidate"),
+    )
 
 
 def secret_candidates(docs: DataFrame) -> DataFrame:
@@ -39,31 +73,24 @@ def secret_candidates(docs: DataFrame) -> DataFrame:
     ``docs`` needs ``doc_id`` and ``text`` and may have a ``path``. Returns
     ``doc_id``, ``path``, ``word_no`` (from 0), ``candidate``, ``word``,
     ``before`` (the two words before it) and ``after``. A null text has none.
+    An assigned value counts whatever its length and characters; a quoted one
+    can have several words, of which ``word`` is the first.
     """
     path = F.col("path").cast("string") if "path" in docs.columns else F.lit(None).cast("string")
-    words = docs.where(F.col("text").rlike(CANDIDATE)).select(
-        "doc_id", path.alias("path"), F.split(F.regexp_replace("text", rf"^{SPACE}", ""), SPACE).alias("words")
+    words = docs.where(F.col("text").rlike(CANDIDATE) | F.col("text").rlike(ASSIGNMENT)).select(
+        "doc_id", path.alias("path"), F.col("text").cast("string").alias("text"), F.split(F.regexp_replace("text", rf"^{SPACE}", ""), SPACE).alias("words")
     )
     numbered = F.filter(
         F.transform("words", lambda w, i: F.when(F.length(w) >= 16, F.struct(i.alias("word_no"), w.alias("word")))),
         lambda x: x.isNotNull() & x["word"].rlike(CANDIDATE),
     )
-    near = words.withColumn("hits", numbered).select(
-        "doc_id",
-        "path",
-        F.explode(
-            F.transform(
-                "hits",
-                lambda x: F.struct(
-                    x["word_no"].alias("word_no"),
-                    x["word"].alias("word"),
-                    F.concat_ws(" ", F.get("words", x["word_no"] - 2), F.get("words", x["word_no"] - 1)).alias("before"),
-                    F.get("words", x["word_no"] + 1).alias("after"),
-                ),
-            )
-        ).alias("hit"),
+    runs = F.transform(
+        numbered,
+        lambda x: F.transform(F.regexp_extract_all(x["word"], F.lit(CANDIDATE), F.lit(0)), lambda c: _finding(F.col("words"), x["word_no"], c)),
     )
-    return near.select("doc_id", "path", "hit.*", F.explode(F.regexp_extract_all("hit.word", F.lit(CANDIDATE), F.lit(0))).alias("candidate"))
+    found = words.withColumn("runs", F.flatten(runs)).withColumn("assigned", _assigned(F.col("text"), F.col("words")))
+    both = F.concat("runs", F.array_except("assigned", "runs"))
+    return found.select("doc_id", "path", F.explode(both).alias("hit")).select("doc_id", "path", "hit.word_no", "hit.word", "hit.before", "hit.after", "hit.candidate")
 
 
 def _share(text: Column, pattern: str) -> Column:
@@ -75,6 +102,9 @@ def _described(findings: DataFrame) -> DataFrame:
     """Add the forest's features to findings; nulls read as empty text."""
     text = F.coalesce("candidate", F.lit(""))
     context = F.lower(F.concat_ws(" ", "before", F.replace(F.coalesce("word", F.lit("")), text, F.lit(" "))))
+    # A short candidate may also occur in the name before it.
+    around = F.lower(F.concat_ws(" ", "before", "word"))
+    named = F.regexp_extract(around, rf"({_NAME})", 1)
     turns = F.regexp_count(text, F.lit(r"(?<=[A-Za-z])[^A-Za-z]|(?<=[0-9])[^0-9]|(?<=[a-z])[A-Z]"))
     values = {
         "size": F.log1p(F.length(text)),
@@ -85,7 +115,9 @@ def _described(findings: DataFrame) -> DataFrame:
         "turns_per_char": turns / F.greatest(F.length(text), F.lit(1)),
         "common": _share(F.lower(text), "|".join(COMMON_PARTS)),
         "hex_only": text.rlike("^([0-9a-f]+|[0-9A-F]+)$"),
-        "said_secret": context.rlike(SECRET_WORDS),
+        "said_secret": context.rlike(SECRET_WORDS) | (named != ""),
+        "said_password": named.rlike(PASSWORD_WORDS),
+        "assigned": named != "",
         "said_harmless": context.rlike(rf"\b({HARMLESS_WORDS})"),
         "quoted": F.coalesce("word", F.lit("")).rlike("[\"'`]"),
         "test_path": F.lower(F.coalesce("path", F.lit(""))).rlike("test|example|fixture|doc"),

@@ -121,6 +121,14 @@ def test_language_model_equals_brute_force(spark, monkeypatch, vocabulary, commo
     assert sorted([(str(r.doc_id), r.n_words, r.score and round(r.score, 9)) for r in found], key=key) == sorted(expected, key=key)
 
 
+def test_assigned_values_are_candidates(spark):
+    # Made-up passwords.
+    text = ' Log in: password = hun!ter#2, then\n"pwd": "correct horse  battery" or api_key=12345678 and secret: key: opensesame; token:\'x\' end'
+    found = secret_scan.secret_candidates(spark.createDataFrame([(1, text), (2, "no such word: here")], "doc_id long, text string"))
+    expected = {(4, "hun!ter#2"), (7, "correct horse  battery"), (11, "12345678"), (15, "opensesame"), (16, "x")}
+    assert {(r.word_no, r.candidate) for r in found.collect()} == expected
+
+
 def test_secrets_are_told_from_false_alarms(spark):
     # Made-up keys and digests.
     rng = random.Random(8)
