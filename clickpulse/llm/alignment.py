@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from clickpulse.llm.components import stored
 from clickpulse.llm.encoding import tokenizer_json
+from clickpulse.llm.lookup import join_by_key
 from clickpulse.llm.words import slices, small_batches
 from clickpulse.sources.tables import table_path
 
@@ -40,9 +41,6 @@ ID_BITS = 20
 # Text aligned at a time, unless a single text is longer.
 SLICE_BYTES = 1 << 20
 
-# A pair of tokens with more than one in HELD_PAIRS of all links is held by every worker: there are fewer than that.
-HELD_PAIRS = 1 << 18
-
 # A space after anything but white space, and before more text: both tokenizers end a token there.
 _BEFORE_WORD = re.compile(r"(?<=\S) (?!\Z)")
 
@@ -275,21 +273,12 @@ def align_tokenizers(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame
 
 
 def _link_sums(aligned: DataFrame) -> DataFrame:
-    """Per row of ``aligned``: ``count_sum`` of its links' counts in all texts, and its ``n_best`` links.
-
-    Frequent pairs of ids are looked up in every worker. The others, of which
-    none has more than a small part of all links, are joined by key.
-    """
+    """Per row of ``aligned``: ``count_sum`` of its links' counts in all texts, and its ``n_best`` links."""
     links = aligned.select("row", F.inline("links"))
     per_b = Window.partitionBy(F.shiftright("pair", ID_BITS))
     counts = links.groupBy("pair").agg(F.sum("times").alias("count"))
     counts = stored(counts.withColumn("best", F.col("count") == F.max("count").over(per_b)), "token-pairs")
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    often = F.broadcast(counts.where(F.col("count") > total / HELD_PAIRS))
-    seldom = counts.where(F.col("count") <= total / HELD_PAIRS)
-    found = links.join(often, "pair").union(
-        links.join(often.select("pair"), "pair", "left_anti").join(seldom, "pair").select("pair", "row", "times", "count", "best")
-    )
+    found = join_by_key(links, counts, ["pair"], "count")
     return found.groupBy("row").agg(
         F.sum(F.col("times") * F.col("count")).alias("count_sum"), F.sum(F.when(F.col("best"), F.col("times"))).alias("n_best")
     )
