@@ -33,6 +33,8 @@ BLOCKS = [(half, 13 * i, 13 if i < 4 else 12) for half in (0, 1) for i in range(
 # Fingerprints of one table entry that a task compares at a time; more are split into parts, and parts meet in pairs.
 PART = 1 << 17
 
+SAMPLE = 64
+
 # Distinct words whose votes are counted at a time.
 VOTERS = 1 << 12
 
@@ -111,26 +113,22 @@ def _joined(prints: np.ndarray) -> Iterator[tuple[int, int]]:
 
 
 def _whole_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """Rows (entry, part, part, node, two halves) of ordered batches, cut only between entries."""
-    held = np.zeros((0, 6), dtype=np.int64)
+    """Rows (entry, node, two halves) of ordered batches, cut only between entries."""
+    held = np.zeros((0, 4), dtype=np.int64)
     for batch in batches:
         rows = np.concatenate([held, np.column_stack([column.to_numpy() for column in batch.columns])])
-        if len(rows):
-            same = (rows[:, :3] == rows[-1, :3]).all(axis=1)
-            last = len(rows) - int(np.argmin(same[::-1])) if not same.all() else 0
-            yield rows[:last]
-            held = rows[last:]
+        last = int(np.searchsorted(rows[:, 0], rows[-1, 0])) if len(rows) else 0
+        yield rows[:last]
+        held = rows[last:]
     yield held
 
 
 def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Near fingerprints (a, b) of each entry."""
     for rows in _whole_entries(batches):
-        if len(rows) < 2:
-            continue
-        starts = np.flatnonzero(np.concatenate([[True], (rows[1:, :3] != rows[:-1, :3]).any(axis=1)]))
-        sizes = np.diff(np.concatenate([starts, [len(rows)]]))
-        nodes, prints = rows[:, 3], rows[:, 4:].view(np.uint64)
+        starts = np.flatnonzero(np.diff(rows[:, 0], prepend=rows[:1, 0] - 1))
+        sizes = np.diff(starts, append=len(rows))
+        nodes, prints = rows[:, 1], np.ascontiguousarray(rows[:, 2:]).view(np.uint64)
         pairs = starts[sizes == 2]
         pairs = pairs[_near(prints[pairs], prints[pairs + 1])]
         found = [np.column_stack([nodes[pairs], nodes[pairs + 1]])]
@@ -147,7 +145,9 @@ def near_fingerprints(prints: DataFrame) -> DataFrame:
     ``prints`` has a ``node``, which is a unique 64-bit integer, and a
     ``fingerprint``; both are not null. Every near pair is either a link or
     connected by links between near pairs. A table entry with many
-    fingerprints is split into parts, and a task compares two of them.
+    fingerprints is split into parts, and a task compares two of them. One in
+    ``SAMPLE`` fingerprints shows which entries are large, which decides on
+    the memory of a task, not on the result.
     """
 
     def block(half: int, first: int, bits: int) -> Column:
@@ -155,22 +155,21 @@ def near_fingerprints(prints: DataFrame) -> DataFrame:
 
     blocks = [block(*b) for b in BLOCKS]
     entries = F.array(*[
-        F.lit(table << 32) + F.shiftleft(blocks[i], 16) + blocks[j] for table, (i, j) in enumerate(combinations(range(len(BLOCKS)), 2))
+        F.lit(table << 26) + F.shiftleft(blocks[i], 13) + blocks[j] for table, (i, j) in enumerate(combinations(range(len(BLOCKS)), 2))
     ])
     halves = [F.get("fingerprint", F.lit(half)).alias(name) for half, name in enumerate(("high", "low"))]
     rows = prints.select("node", *halves, F.explode(entries).alias("entry"))
-    large = rows.groupBy("entry").count().where(F.col("count") > PART)
-    parts = F.coalesce(F.ceil(F.col("count") / PART), F.lit(1))
-    own = F.pmod(F.xxhash64("node"), "parts")
+    sampled = rows.where(F.pmod(F.xxhash64("node"), F.lit(SAMPLE)) == 0).groupBy("entry").count()
+    large = sampled.select("entry", F.ceil(F.col("count") * SAMPLE / PART).alias("parts")).where("parts > 1")
+    part = F.pmod(F.xxhash64("node", F.lit(1)), "parts")
+    pair = F.shiftleft(F.least("part", "other"), 16) + F.greatest("part", "other")
     met = (
-        rows.join(large, "entry", "left")
-        .withColumn("parts", parts)
-        .withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .select("entry", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "high", "low")
+        rows.join(F.broadcast(large), "entry", "left")
+        .withColumn("parts", F.coalesce("parts", F.lit(1)))
+        .select("*", part.alias("part"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+        .select((F.shiftleft("entry", 32) + pair).alias("entry"), "node", "high", "low")
     )
-    ordered = met.repartition("entry", "i", "j").sortWithinPartitions("entry", "i", "j")
-    return ordered.mapInArrow(_links, "a long, b long").distinct()
+    return met.repartition("entry").sortWithinPartitions("entry").mapInArrow(_links, "a long, b long").distinct()
 
 
 def near_duplicate_classes(prints: DataFrame) -> DataFrame:

@@ -32,9 +32,10 @@ def prints():
     return [(int(i), r) for i, r in zip(rng.permutation(len(rows)), rows)]
 
 
-@pytest.mark.parametrize("part", [2, simhash.PART])
-def test_classes_equal_those_of_all_pairs(spark, prints, monkeypatch, part):
+@pytest.mark.parametrize("part, sample", [(2, 1), (simhash.PART, simhash.SAMPLE)])
+def test_classes_equal_those_of_all_pairs(spark, prints, monkeypatch, part, sample):
     monkeypatch.setattr(simhash, "PART", part)
+    monkeypatch.setattr(simhash, "SAMPLE", sample)
     rows = spark.createDataFrame(prints, "doc_id long, fingerprint array<long>")
     found = {r.doc_id: r.component_id for r in near_duplicate_classes(rows).collect()}
     want = brute_force(prints)
