@@ -71,3 +71,9 @@ def saved_line(spark: SparkSession, path: str) -> str | None:
 def save_line(spark: SparkSession, path: str, line: str) -> None:
     """Keep one line of text at ``path``, which no run has written before."""
     spark.createDataFrame([(line,)], "value string").coalesce(1).write.mode("errorifexists").text(path)
+
+
+def hadoop_file(spark: SparkSession, path: str) -> tuple:
+    """The file system that holds ``path``, and the path in its own form, for small work on files without a job."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), where

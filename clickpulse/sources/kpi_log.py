@@ -1,28 +1,28 @@
 """The KPI changelog: reading it whole and writing one batch at a time.
 
 Layout written by this library: ``<root>/batch_id=<n>/`` holds the JSON lines
-of micro-batch ``n``, and ``<root>/_committed`` lists the batches whose write
-finished. A batch is written with overwrite, so writing it again replaces it
+of micro-batch ``n``, and ``<root>/_batches`` notes which batches are finished
+and how many rows they have. A batch is written with overwrite, so writing it again replaces it
 instead of appending twice, and an empty batch writes nothing.
 """
 
 from __future__ import annotations
 
+import json
+import time
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickpulse.schemas import CHANGELOG_SCHEMA, KPI_SCHEMA
+from clickpulse.session import hadoop_file
 from clickpulse.sources.tables import table_path
 
 LOG_SCHEMA = T.StructType(list(KPI_SCHEMA.fields) + [T.StructField("batch_id", T.LongType(), True)])
 
 
-# KPI rows in one file of a batch. A micro-batch writes far fewer.
-FILE_ROWS = 500_000
-
-
 def _missing(exc: Exception) -> bool:
     return isinstance(exc, AnalysisException) and exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
@@ -57,23 +57,32 @@ def read_changelog(spark: SparkSession, root: str) -> DataFrame:
 def write_batch(batch: DataFrame, root: str, batch_id: int) -> int:
     """Write one batch of KPI rows as ``<root>/batch_id=<n>`` and return its row count.
 
-    The caller should pass a persisted frame: it is counted once and written
-    once. Nothing is written for an empty batch.
+    The batch is computed once, by the write itself, which also counts its
+    rows. Nothing is left behind for an empty batch. Readers of finished
+    batches don't see a batch while it is written again.
     """
-    rows = batch.count()
-    if rows == 0:
-        return 0
-    root = root.rstrip("/")
-    few = batch.select(*KPI_SCHEMA.fieldNames()).coalesce(rows // FILE_ROWS + 1)
-    few.write.mode("overwrite").json(f"{root}/batch_id={batch_id}")
-    _mark_committed(batch.sparkSession.createDataFrame([(batch_id,)], "batch_id long"), root)
-    return rows
-
-
-def _mark_committed(ids: DataFrame, root: str) -> None:
-    """Record finished batches in ``<root>/_committed``, the readers' completion
-    marker (Spark's own ``_SUCCESS`` files are hidden from its readers)."""
-    ids.coalesce(1).write.mode("append").parquet(f"{root}/_committed")
+    spark, root = batch.sparkSession, root.rstrip("/")
+    files, folder = hadoop_file(spark, f"{root}/batch_id={batch_id}")
+    if files.exists(folder):
+        _note(spark, root, batch_id, None)
+    counted = Observation()
+    rows = batch.select(*KPI_SCHEMA.fieldNames()).hint("rebalance").observe(counted, F.count(F.lit(1)).alias("rows"))
+    rows.write.mode("overwrite").json(f"{root}/batch_id={batch_id}")
+    written = counted.get["rows"]
+    if written:
+        _note(spark, root, batch_id, written)
+    else:
+        files.delete(folder, True)  # just made by this write
+    return written
+
+
+def _note(spark: SparkSession, root: str, batch_id: int, rows: int | None) -> None:
+    """Add a line to ``<root>/_batches``: how many rows a finished batch has, or null while it is written again."""
+    now = time.time_ns()
+    files, place = hadoop_file(spark, f"{root}/_batches/{now}-{batch_id}.json")
+    out = files.create(place, False)
+    out.writeBytes(json.dumps({"batch_id": batch_id, "rows": rows, "noted_at": now}) + "\n")
+    out.close()
 
 
 def write_batches(kpi_rows: DataFrame, root: str) -> None:
@@ -81,11 +90,18 @@ def write_batches(kpi_rows: DataFrame, root: str) -> None:
     each replaced whole if it exists; batches not in ``kpi_rows`` are untouched.
 
     A large batch, such as the first one of a backlog, is split over tasks.
-    The ids of the batches it wrote are appended to ``<root>/_committed``
-    once the data is in place.
+    Its batches are noted as unfinished before the write and as finished after it.
     """
     root = root.rstrip("/")
     rows = kpi_rows.select(*KPI_SCHEMA.fieldNames(), "batch_id")
+
+    def note(sizes: DataFrame) -> None:
+        sizes.withColumn("noted_at", F.lit(time.time_ns())).coalesce(1).write.mode("append").option("ignoreNullFields", False).json(
+            f"{root}/_batches"
+        )
+
+    sizes = rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
+    note(sizes.select("batch_id", F.lit(None).cast("long").alias("rows")))
     (
         rows.hint("rebalance", "batch_id")
         .write.mode("overwrite")
@@ -93,19 +109,21 @@ def write_batches(kpi_rows: DataFrame, root: str) -> None:
         .partitionBy("batch_id")
         .json(root)
     )
-    _mark_committed(rows.select("batch_id").distinct(), root)
+    note(sizes)
 
 
 def committed_batches(spark: SparkSession, root: str) -> DataFrame:
-    """Ids of the batches whose write finished."""
+    """Batches whose last write finished (``batch_id``), with their number of ``rows``."""
+    schema = "batch_id long, rows long, noted_at long"
     try:
-        ids = spark.read.schema("batch_id long").parquet(f"{root.rstrip('/')}/_committed")
-        ids.schema
+        notes = spark.read.schema(schema).json(f"{root.rstrip('/')}/_batches")
+        notes.schema
     except Exception as exc:
         if not _missing(exc):
             raise
-        ids = spark.createDataFrame([], "batch_id long")
-    return ids.distinct()
+        notes = spark.createDataFrame([], schema)
+    last = notes.groupBy("batch_id").agg(F.max(F.struct("noted_at", "rows")).alias("last"))
+    return last.select("batch_id", "last.rows").where("rows is not null")
 
 
 def read_committed_changelog(spark: SparkSession, root: str) -> DataFrame:

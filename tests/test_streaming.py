@@ -6,13 +6,13 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from clickpulse.operators import late_data
 from clickpulse.operators.events import decode_records, valid_events
 from clickpulse.schemas import TOPIC_SCHEMA
 from clickpulse.session import utc
 from clickpulse.sources.kpi_log import read_changelog
 from clickpulse.sources.topic import EARLIEST, event_stream_source
 from clickpulse.streaming import kpi_stream
+from tests import late_data
 
 # Batches of made-up events on 2024-01-01 (time, type).
 TRACE = [
