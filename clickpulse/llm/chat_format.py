@@ -41,19 +41,27 @@ def _is_attachment(part: Column) -> Column:
 
 
 def flatten_parts(parts: Column) -> tuple[Column, Column]:
-    """Visit a message's parts in order: its text with placeholders, and its attachments (type, ref, tokens)."""
-    body = F.transform(
-        parts,
-        lambda p: F.when(_is_attachment(p), F.concat(F.lit("<|"), p["type"], F.lit("|>"))).otherwise(
-            escape(F.coalesce(p["text"], F.lit("")))
-        ),
-    )
+    """Visit a message's parts in order: its text with placeholders, and its attachments (type, ref, tokens).
+
+    Text parts that follow each other are escaped as one text, since a control
+    string may begin in one and end in another.
+    """
+
+    def visit(so_far: Column, p: Column) -> Column:
+        placeholder = F.concat(so_far["done"], escape(so_far["open"]), F.lit("<|"), p["type"], F.lit("|>"))
+        text = F.concat(so_far["open"], F.coalesce(p["text"], F.lit("")))
+        return F.when(_is_attachment(p), F.struct(placeholder.alias("done"), F.lit("").alias("open"))).otherwise(
+            F.struct(so_far["done"].alias("done"), text.alias("open"))
+        )
+
+    nothing = F.struct(F.lit("").alias("done"), F.lit("").alias("open"))
+    body = F.aggregate(parts, nothing, visit, lambda end: F.concat(end["done"], escape(end["open"])))
     usual = F.create_map(*[F.lit(x) for pair in ATTACHMENT_TOKENS.items() for x in pair])
     attachments = F.transform(
         F.filter(parts, _is_attachment),
         lambda p: F.struct(p["type"].alias("type"), p["ref"].alias("ref"), F.coalesce(p["tokens"], usual[p["type"]]).alias("tokens")),
     )
-    return F.coalesce(F.array_join(body, ""), F.lit("")), F.coalesce(attachments, F.array().cast("array<struct<type: string, ref: string, tokens: int>>"))
+    return F.coalesce(body, F.lit("")), F.coalesce(attachments, F.array().cast("array<struct<type: string, ref: string, tokens: int>>"))
 
 
 def format_chats(messages: DataFrame, learn_from: str = "assistant") -> DataFrame:

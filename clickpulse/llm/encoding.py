@@ -9,6 +9,7 @@ running the tokenizer again.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -130,10 +131,24 @@ class PieceEncoder:
         return self._starts[rows + 1] - self._starts[rows]
 
     def count(self, column: pa.Array) -> np.ndarray:
-        """Tokens of every row."""
+        """Tokens of every row, as many as ``encode`` gives."""
         data, bounds = text_buffer(column)
         starts, rows = self.pieces(data, bounds)
-        return np.diff(np.concatenate([[0], np.cumsum(self.sizes(rows))])[np.searchsorted(starts, bounds)])
+        counts = np.diff(np.concatenate([[0], np.cumsum(self.sizes(rows))])[np.searchsorted(starts, bounds)])
+        for row, tokens in self.special_counts(data, bounds):
+            counts[row] = tokens
+        return counts
+
+    def special_counts(self, data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int]]:
+        """The stretches of text between ``bounds`` that spell out a special token, and how many tokens each has."""
+        raw = data.tobytes() if self.special else b""
+        for special in map(str.encode, self.special):
+            at = raw.find(special)
+            while at >= 0:
+                row = int(np.searchsorted(bounds, at, side="right")) - 1
+                end = int(bounds[row + 1])
+                yield row, len(self._whole(raw[bounds[row] : end].decode()))
+                at = raw.find(special, max(end, at + 1))
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all rows one after the other, and where each row's ids begin (one more entry than rows).

@@ -242,10 +242,13 @@ def held_out(doc_id: str = "doc_id"):
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document, learned from the labels of three quarters of the ids.
 
-    If these labels don't hold both classes, no document is predicted to be bad.
+    If these labels don't hold both classes, they speak against no document, and all scores are 1.
     """
     docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text")
     labels = spark.read.parquet(table_path(data_dir, "labels")).where(~held_out())
     model = train_line_model(docs, labels)
-    good = F.col("score") >= (GOOD_FROM if model.fitted else 0.0)
-    return score_quality(docs, model, ["doc_id"]).select("doc_id", held_out().alias("held_out"), "score", good.cast("int").alias("predicted"))
+    scored = score_quality(docs, model, ["doc_id"])
+    if not model.fitted:
+        scored = scored.withColumn("score", F.lit(1.0))
+    good = F.col("score") >= GOOD_FROM
+    return scored.select("doc_id", held_out().alias("held_out"), "score", good.cast("int").alias("predicted"))

@@ -17,7 +17,9 @@ from clickpulse.sources.tables import table_path
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+# Words of a block. Blocks are smaller where that would leave a source with fewer than MIN_BLOCKS.
 BLOCK_WORDS = 64
+MIN_BLOCKS = 32
 
 # Words of a source in one shard, which bounds what a task sorts.
 SHARD_WORDS = 1 << 18
@@ -104,17 +106,18 @@ def mix_sources(
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     turn = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(F.col("source").asc_nulls_last()))
     weight = F.get(F.array(*[F.lit(w) for w in weights]), (turn - 1) % len(weights))
-    targets = source_targets(totals.withColumn("weight", weight))
-    all_words = F.sum("target").over(Window.partitionBy(F.lit(0)))
-    quotas = stored(
-        apportion(targets, [], "target", F.round(all_words / block_words)).withColumnRenamed("seats", "source_blocks"), "quotas"
-    )
+    everything = Window.partitionBy(F.lit(0))  # one row per source
+    smallest = F.min(F.when(F.col("target") > 0, F.col("target"))).over(everything)
+    block = F.greatest(F.lit(1), F.least(F.lit(block_words), F.floor(smallest / MIN_BLOCKS)))
+    targets = source_targets(totals.withColumn("weight", weight)).withColumn("block", block)
+    all_blocks = F.round(F.sum("target").over(everything) / F.col("block"))
+    quotas = stored(apportion(targets, [], "target", all_blocks).withColumnRenamed("seats", "source_blocks"), "quotas")
     shards = F.greatest(F.ceil(F.col("source_size") / shard_words), F.lit(1))
     placed = sized.join(quotas, sized["source"].eqNullSafe(quotas["source"])).drop(quotas["source"])
     placed = placed.withColumn("shard", F.pmod(F.xxhash64("doc_id", F.lit(seed)), shards))
-    cells = placed.groupBy("source", "shard", "source_blocks").agg(F.sum("size").alias("shard_size"))
+    cells = placed.groupBy("source", "shard", "source_blocks", "block").agg(F.sum("size").alias("shard_size"))
     cells = apportion(cells, ["source"], "shard_size", F.col("source_blocks")).select(
-        F.col("source").alias("of"), F.col("shard").alias("in"), "shard_size", (F.col("seats") * block_words).alias("owed")
+        F.col("source").alias("of"), F.col("shard").alias("in"), "shard_size", (F.col("seats") * F.col("block")).alias("owed")
     )
     order = Window.partitionBy("source", "shard").orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id", "size")
     before = F.coalesce(F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))

@@ -85,6 +85,8 @@ def _stretches(encoder: PieceEncoder, column: pa.Array) -> Iterator[SegmentTree]
     at = np.searchsorted(edges, bounds)
     leaf_chars = np.diff(chars[edges]).tolist()
     leaf_tokens = np.diff(tokens[np.searchsorted(starts, edges)]).tolist()
+    for leaf, count in encoder.special_counts(data, edges):
+        leaf_tokens[leaf] = count
     for low, high in zip(at[:-1].tolist(), at[1:].tolist()):
         yield SegmentTree.over(leaf_chars[low:high] or [0], leaf_tokens[low:high] or [0])
 
@@ -120,7 +122,8 @@ def apply_edits(text: str, tree: SegmentTree, edits: list[tuple[int, int, str]])
 
     Edits replace ``text[start:end]`` and are applied from the last to the
     first, so their places are those of the text before any edit; places
-    outside the text are moved to its ends. The stretches that an edit touches
+    outside the text are moved to its ends. Where edits overlap, the one that
+    starts first replaces what the others have left. The stretches that an edit touches
     become one leaf. An edit that reaches the end of a stretch also takes the
     next one, whose first word it may join.
     """

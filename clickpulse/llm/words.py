@@ -7,6 +7,7 @@ Python object is made per word.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,6 +20,9 @@ BATCH_ROWS = 1000
 # Bytes hashed at a time; a longer single word is still hashed whole.
 BLOCK_BYTES = 1 << 20
 
+# Words of so many bytes are hashed one by one: sums modulo 2**64 are equal for some pairs of long words.
+LONG_WORD = 512
+
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32  # A-Z to a-z, other bytes as they are
 
@@ -103,7 +107,11 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         s, e = starts[at:to] - low, ends[at:to] - low
         out[at:to] = (sums[e] - sums[s]) * down[s]
         at = to
-    return mix(out)
+    out = mix(out)
+    for i in np.flatnonzero(ends - starts >= LONG_WORD).tolist():
+        folded = _FOLD[data[starts[i] : ends[i]]].tobytes()
+        out[i] = int.from_bytes(hashlib.blake2b(folded, digest_size=8).digest(), "little")
+    return out
 
 
 def hashed_words(column: pa.Array, separators: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

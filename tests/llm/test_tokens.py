@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 from clickpulse.llm import token_counts
 from clickpulse.llm.encoding import PieceEncoder, tokenizer_json
 from clickpulse.llm.token_files import read_token_files, with_checksum, write_token_files
+from clickpulse.llm.words import WHITE_SPACE, hashed_words
 
 
 @pytest.fixture(scope="module")
@@ -31,6 +32,26 @@ def test_pieces_give_the_tokenizers_ids(path):
     ids, at = encoder.encode(pa.array(texts))
     for i, text in enumerate(texts):
         assert ids[at[i] : at[i + 1]].tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids
+    assert encoder.count(pa.array(texts)).tolist() == np.diff(at).tolist()
+
+
+def test_long_words_that_sums_confuse():
+    # Thue-Morse words: as polynomials, both have the same value modulo 2**64 for any odd base.
+    bits = [bin(i).count("1") % 2 for i in range(2048)]
+    words = ["".join("ab"[b ^ flip] for b in bits) for flip in (0, 1)]
+    assert len(set(hashed_words(pa.array(words), WHITE_SPACE)[0].tolist())) == 2
+
+
+def test_trees_count_special_tokens_as_the_tokenizer_does(spark, path):
+    tokenizer = Tokenizer.from_file(path)
+    texts = ["a <|startoftext|> b", "<|endoftext|>" * 3, "word " * 900 + "<|endoftext|> x <|endof", "text|> <|endoftext|>", *odd_texts(200)]
+    edits = [(0, 0, "<|endof"), (0, 2, "text|>")]
+    docs = spark.createDataFrame([(i, t, edits) for i, t in enumerate(texts)], "doc_id long, text string, edits array<struct<start: int, end: int, text: string>>")
+    trees = token_counts.with_token_tree(docs, path)
+    count = lambda text: len(tokenizer.encode(text, add_special_tokens=False).ids)
+    assert all(r.token_tree.tokens[1] == count(r.text) for r in trees.collect())
+    for row in token_counts.recount_edited(trees, path).collect():
+        assert row.token_tree.tokens[1] == count(row.text)
 
 
 def test_byte_level_tokenizer_with_spaces_is_refused():
