@@ -27,7 +27,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.llm.components import connected_components, stored
-from clickpulse.llm.lookup import join_by_key
 from clickpulse.llm.words import WHITE_SPACE, hashed_words, mix, slices, small_batches
 from clickpulse.sources.tables import table_path
 
@@ -317,19 +316,22 @@ def ngram_jaccard_join(
     families = connected_components(near).withColumnRenamed("component", "family")
     families = families.union(families.select("family", "family").distinct())
     originals = usable.groupBy("digest").agg(
-        F.min("doc_id").alias("original"), F.min("node").alias("node"), F.min("n_shingles").alias("n"), F.count("n_shingles").alias("copies")
+        F.min("doc_id").alias("original"), F.min("node").alias("node"), F.min("n_shingles").alias("n")
     )
     in_family = originals.join(families, "node").select(F.col("original").alias("doc_id"), "node", "family", "n")
     members = _with_partners(docs, stored(_sized(in_family), "members"), ngram, percent, block_ngrams)
     links = connected_components(_linked(_family_sets(docs, members, ngram), members, percent, block_ngrams))
-    classes = originals.join(links.withColumnRenamed("node", "original"), "original", "left").select(
-        "digest", "copies", F.coalesce("component", "original").alias("component_id")
+    return (
+        signed.join(originals.select("digest", "original"), "digest", "left")
+        .join(links.withColumnRenamed("node", "original"), "original", "left")
+        .select(
+            "doc_id",
+            "n_shingles",
+            F.when(F.col("n_shingles") == 0, F.col("doc_id"))
+            .when(F.col("doc_id").isNotNull(), F.coalesce("component", "original"))
+            .alias("component_id"),
+        )
     )
-    grouped = join_by_key(usable.select("doc_id", "n_shingles", "digest"), stored(classes, "classes"), ["digest"], "copies")
-    alone = signed.where("n_shingles = 0 or doc_id is null").select(
-        "doc_id", "n_shingles", F.col("doc_id").alias("component_id")
-    )
-    return grouped.select("doc_id", "n_shingles", "component_id").union(alone)
 
 
 def near_copies_by_ngram(spark: SparkSession, data_dir: str) -> DataFrame:
