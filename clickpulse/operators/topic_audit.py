@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickpulse.functions.codec import decode_value, is_json_object
+from clickpulse.functions.codec import decode_value
 from clickpulse.functions.times import parse_event_time
 
 
@@ -55,7 +55,7 @@ def classify_records(records: DataFrame) -> DataFrame:
 
     Validity is decided exactly as in ``valid_events`` (non-null type and
     time after decoding), so quarantined and valid records always partition
-    the topic; the JSON check only names the reason.
+    the topic.
     """
     text = F.col("value").cast("string")
     flat = records.select(
@@ -63,17 +63,16 @@ def classify_records(records: DataFrame) -> DataFrame:
         "offset",
         "timestamp",
         text.alias("value_text"),
-        is_json_object(text).alias("_object"),
-        F.inline(F.array(decode_value("value"))),
-    ).withColumn("event_ts", parse_event_time("event_time"))
+        F.inline(F.array(F.struct(decode_value("value").alias("_event")))),  # parsed once, in the generator
+    ).select("*", "_event.*").withColumn("event_ts", parse_event_time("event_time"))
     valid = F.col("event_type").isNotNull() & F.col("event_ts").isNotNull()
     reason = (
         F.when(valid, F.lit(None).cast("string"))
-        .when(F.col("value_text").isNull() | ~F.coalesce(F.col("_object"), F.lit(False)), F.lit("unparsed"))
+        .when(F.col("_event").isNull(), F.lit("unparsed"))
         .when(F.col("event_type").isNull(), F.lit("no_type"))
         .otherwise(F.lit("bad_time"))
     )
-    return flat.withColumn("reason", reason).drop("_object")
+    return flat.withColumn("reason", reason).drop("_event")
 
 
 def quarantine(records: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from clickpulse.functions import decode_value, format_iso, is_json_object, legend_label, parse_event_time, share_label, type_label
 from clickpulse.operators.events import decode_records, encode_events, normalize_missing, valid_events
+from clickpulse.operators.topic_audit import quarantine
 from clickpulse.schemas import EVENT_COLUMNS, RAW_EVENTS_SCHEMA
 from clickpulse.session import utc
 
@@ -134,6 +135,10 @@ def test_only_one_json_object_is_an_event(spark):
         f"{good}{good}": (None, None),
         f"{good},{good}": (None, None),
         f"[{good}]": (None, None),
+        f"{good}]": (None, None),
+        f"{good}] junk": (None, None),
+        f'{good}],"x":[1': (None, None),
+        f"{good},{{}}],{{}}": (None, None),
         "{'event_type': 'view'}": (None, None),
         "": (None, None),
         '{"event_type": "view", "price": "NaN"}': ("view", None),
@@ -144,3 +149,20 @@ def test_only_one_json_object_is_an_event(spark):
     rows = df.select("t", F.inline(F.array(decode_value("t")))).collect()
     assert {r.t: (r.event_type, r.price) for r in rows if r.t in cases} == cases
     assert [str(r.price) for r in rows if r.t not in cases] == ["nan"]
+
+
+def test_numbers_in_text_fields_keep_their_spelling(spark):
+    # Made-up payloads.
+    spelled = ["1.50", "1e5", "-0", "12345678901234567890123", "5"]
+    texts = [f'{{"event_type" : {n} , "price": 2.50}}' for n in spelled] + ['{"event_type":"say \\"brand\\": 1.50,"}', '{"event_type": 01.5}']
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
+    rows = df.select("i", F.inline(F.array(decode_value("t")))).orderBy("i").collect()
+    assert [r.event_type for r in rows] == [*spelled, 'say "brand": 1.50,', None]
+
+
+def test_records_that_are_not_one_object_are_quarantined(spark):
+    # A made-up payload with text after its object.
+    text = '{"event_type":"view","event_time":"2025-02-01 00:00:00 UTC"}'
+    df = spark.createDataFrame([(0, 0, text), (0, 1, text + "] junk")], "partition int, offset long, value string")
+    found = quarantine(df.withColumn("timestamp", F.lit("2025-02-01").cast("timestamp"))).collect()
+    assert [(r.offset, r.reason) for r in found] == [(1, "unparsed")]
