@@ -23,6 +23,12 @@ RAW_EVENTS_SCHEMA = T.StructType(
     + list(EVENT_SCHEMA.fields)
 )
 
+# The curated zone: valid export rows with their instant and its UTC date.
+CURATED_SCHEMA = T.StructType(
+    list(RAW_EVENTS_SCHEMA.fields)
+    + [T.StructField("event_ts", T.TimestampType(), True), T.StructField("event_date", T.DateType(), True)]
+)
+
 # Records of the message topic, as a Kafka-style source delivers them.
 TOPIC_SCHEMA = T.StructType([
     T.StructField("key", T.BinaryType(), True),

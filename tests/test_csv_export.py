@@ -2,7 +2,8 @@
 
 import os
 
-from clickpulse.sources.csv_export import read_event_csv
+from clickpulse.schemas import EVENT_COLUMNS, RAW_EVENTS_SCHEMA
+from clickpulse.sources.csv_export import read_event_csv, read_numbered_csv, write_event_csv
 
 HEADER = "event_time,event_type,product_id,category_id,category_code,brand,price,user_id,user_session"
 
@@ -57,3 +58,16 @@ def test_quoted_fields_keep_quotes_commas_and_line_breaks(spark, scratch):
     path = _write(scratch, "m.csv", ['2025-02-01 00:00:00 UTC,view,1,2,a.b,"two\nlines",1.5,6,s'])
     rows = read_event_csv(spark, path, multi_line=True).collect()
     assert [(r.brand, r.user_id) for r in rows] == [("two\nlines", 6)]
+
+
+def test_written_events_are_read_back_unchanged(spark, scratch):
+    # Made-up text that CSV files often lose.
+    texts = ["", None, " x ", 'q"u,o', "two\nlines", "a\r\nb", '""', "\\", '\\"', " ", "#c", "\t", "NaN"]
+    events = [(i, "f", t, t, 2**60 + i, None, t, t, 0.1 * i, None, t) for i, t in enumerate(texts)] + [(99, "f", *[None] * 9)]
+    df = spark.createDataFrame(events, RAW_EVENTS_SCHEMA)
+    write_event_csv(df, f"{scratch}/numbered")
+    back = read_numbered_csv(spark, f"{scratch}/numbered").select("line_no", *EVENT_COLUMNS)
+    assert sorted(map(tuple, back.collect())) == [(e[0], *e[2:]) for e in events]
+    write_event_csv(df.drop("line_no").coalesce(1), f"{scratch}/plain")
+    plain = read_event_csv(spark, f"{scratch}/plain", multi_line=True).orderBy("line_no").select(*EVENT_COLUMNS)
+    assert [tuple(r) for r in plain.collect()] == [e[2:] for e in events]

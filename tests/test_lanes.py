@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 
 from clickpulse.operators.health import MissingOutputError
 from clickpulse.operators.affinity import viewed_together
-from clickpulse.plans import behaviour_jobs, lanes
+from clickpulse.plans import behaviour_jobs, event_reports, lanes
+from clickpulse.schemas import RAW_EVENTS_SCHEMA
+from clickpulse.sources.csv_export import write_event_csv
+from clickpulse.sources.tables import raw_events
+from tests.helpers import rows
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
@@ -44,3 +48,28 @@ def test_long_sessions_are_paired_in_blocks(spark):
     found = viewed_together(spark.createDataFrame(views, "user_session string, product_id long"), k=2, block=50).collect()
     best = {(r.product_id, r["rank"]): (r.also_viewed_id, r.sessions) for r in found}
     assert len(best) == 1400 and best[3, 1] == (5, 2) and best[3, 2] == (0, 1) and best[699, 2] == (1, 1)
+
+
+def test_a_rerun_of_the_batch_lane_leaves_the_same_tables(spark, sf001, scratch):
+    write_event_csv(raw_events(spark, sf001), f"{scratch}/export", partition_by="source_file")
+
+    def run():
+        facts = lanes.batch_lane(spark, f"{scratch}/export", f"{scratch}/out")
+        return rows(facts), [spark.read.parquet(f"{scratch}/out/{t}").count() for t in ("curated", "product_facts", "products")]
+
+    first = run()
+    assert run() == first
+    with_daily = {r.event_date: r for r in event_reports.daily_activity_summary(spark, sf001).collect()}
+    sums = lanes.batch_lane(spark, f"{scratch}/export", f"{scratch}/out").groupBy("event_date").agg(
+        *[F.sum(c).alias(c) for c in ("events", "views", "carts", "purchases", "revenue")]
+    ).collect()
+    assert len(sums) == len(with_daily)
+    for day in sums:
+        expected = with_daily[day.event_date]
+        assert (day.events, day.views, day.carts, day.purchases) == (expected.events, expected.views, expected.carts, expected.purchases)
+        assert day.revenue == pytest.approx(expected.revenue)
+
+
+def test_a_batch_lane_without_valid_events_leaves_no_facts(spark, scratch):
+    write_event_csv(spark.createDataFrame([(1, "f", *[None] * 9)], RAW_EVENTS_SCHEMA), f"{scratch}/export")
+    assert lanes.batch_lane(spark, f"{scratch}/export", f"{scratch}/out").collect() == []
