@@ -144,6 +144,26 @@ def test_assigned_values_are_candidates(spark):
     assert {(r.word_no, r.candidate) for r in found.collect()} == expected
 
 
+def test_values_count_where_only_secrets_stand(spark):
+    # Made-up passwords and a made-up key.
+    texts = [
+        "see postgres://admin:Sup3r!pw@db.host/x and http://host:80/a@b",
+        "Well, my password is hunter2, not the other",
+        "-----BEGIN RSA PRIVATE KEY-----\nabcdefGH\nijk\n-----END RSA PRIVATE KEY-----",
+        "monkey = banana; capital: Rome; signingKey = letmein; accesskey=open",
+    ]
+    found = secret_scan.secret_candidates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.word_no, r.candidate) for r in found} == {
+        (0, 1, "Sup3r!pw"), (1, 4, "hunter2"), (2, 4, "abcdefGH\nijk"), (3, 7, "letmein"), (3, 8, "open"),
+    }
+
+
+def test_empty_tables_hold_no_secrets(spark):
+    none = spark.createDataFrame([], "doc_id long, text string")
+    forest = secret_scan.train_secret_forest(secret_scan.secret_candidates(none).withColumn("secret", F.lit(1)))
+    assert forest is None and secret_scan.find_secrets(none, forest).collect() == []
+
+
 def test_secrets_are_told_from_false_alarms(spark):
     # Made-up keys and digests.
     rng = random.Random(8)
