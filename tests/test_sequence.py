@@ -78,6 +78,20 @@ def test_replay_ranges(spark):
     assert got[6] == (0, None, None, 10)
 
 
+def test_rows_stay_in_line_order_when_they_meet_ranges(spark):
+    df = spark.createDataFrame([(f"f{i % 2}", i) for i in reversed(range(200))], "source_file string, line_no long").repartition(5)
+    ranges = spark.createDataFrame(
+        [(1, "f0", 99, 0, 99), (2, "f0", 50, 30, 79), (3, "f1", 1, 99, 99)],
+        "run_id long, source_file string, rows_sent long, first_seq long, last_seq long",
+    )
+    sent = rows_of_ranges(with_file_seq(df, block_rows=8, in_order=True), ranges, block_rows=8).select("run_id", "line_no", "seq")
+    found = [tuple(r) for r in sent.collect()]
+    assert [line for _, line, _ in found] == sorted(line for _, line, _ in found)
+    assert sorted(found) == [(1, 2 * s, s) for s in range(100)] + [(2, 2 * s, s) for s in range(30, 80)] + [(3, 199, 99)]
+    plan = sent._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("rangepartitioning") == 1 and "SortMergeJoin" not in plan
+
+
 def test_rows_of_ranges_match_brute_force(spark):
     rows, ranges = _ranges(spark)
     seq = with_file_seq(rows, block_rows=3)
