@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickpulse.operators.events import decode_records, valid_events
+from clickpulse.plans import streams
 from clickpulse.schemas import TOPIC_SCHEMA
 from clickpulse.session import utc
 from clickpulse.sources.kpi_log import read_changelog
@@ -243,3 +244,15 @@ def test_batch_without_valid_events_still_counts_toward_the_lag(spark):
     # Batch 3 is judged by batches 0 and 1: the watermark is 00:18, so 00:15 is dropped.
     assert str(marks[3]).endswith("00:18:00") and kept[3] is False
     assert marks[0] is None and marks[1] is None
+
+
+def _topic_folder(spark, data_dir):
+    """A topic table of two files, as large tables are stored: made-up events of one shopper."""
+    records = _records(0, TRACE[0]) + _records(1, TRACE[1])
+    spark.createDataFrame(records, TOPIC_SCHEMA).repartition(2).write.parquet(f"{data_dir}/topic_messages.parquet")
+    return sorted(r[4] for r in records)
+
+
+def test_a_topic_of_many_files_is_streamed_whole(spark, scratch):
+    offsets = _topic_folder(spark, scratch)
+    assert sorted(r.offset for r in streams.event_stream_source_job(spark, scratch).collect()) == offsets
