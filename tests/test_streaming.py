@@ -262,3 +262,8 @@ def test_shoppers_of_a_topic_of_many_files_are_estimated(spark, scratch):
     _topic_folder(spark, scratch)
     found = {(r.event_type, r.users_estimate) for r in streams.stream_approx_distinct_users(spark, scratch).collect()}
     assert found == {("view", 1), ("cart", 1), ("purchase", 1)}
+
+
+def test_a_topic_of_many_files_is_curated_whole(spark, scratch):
+    offsets = _topic_folder(spark, scratch)
+    assert sorted(r.offset for r in streams.stream_curated_ingest(spark, scratch).collect()) == offsets
