@@ -267,3 +267,8 @@ def test_shoppers_of_a_topic_of_many_files_are_estimated(spark, scratch):
 def test_a_topic_of_many_files_is_curated_whole(spark, scratch):
     offsets = _topic_folder(spark, scratch)
     assert sorted(r.offset for r in streams.stream_curated_ingest(spark, scratch).collect()) == offsets
+
+
+def test_sessions_of_a_topic_of_many_files(spark, scratch):
+    offsets = _topic_folder(spark, scratch)
+    assert [r.events for r in streams.stream_session_windows(spark, scratch).collect()] == [len(offsets)]
