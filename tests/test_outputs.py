@@ -56,3 +56,22 @@ def test_published_messages_keep_line_order_per_key(spark, sf001, scratch):
                 assert seen.get(r.key, -1) < r.line_no
                 seen[r.key] = r.line_no
         assert sum(1 for _ in seen) > 1
+
+
+def test_a_task_writes_many_dates_without_a_sort(spark, scratch):
+    key, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+
+    class Watched:
+        """Rows that note the number of open files when they are written."""
+
+        sparkSession = spark
+
+        @property
+        def write(self):
+            seen.append(int(spark.conf.get(key, "0")))
+            return spark.sql("SELECT id, date_add(DATE'2025-02-01', CAST(id % 28 AS INT)) AS event_date FROM range(280)").write
+
+    before = spark.conf.get(key, "0")
+    ingest.write_curated(Watched(), f"{scratch}/curated")
+    assert seen[0] >= 31 and spark.conf.get(key, "0") == before
+    assert spark.read.parquet(f"{scratch}/curated").count() == 280
