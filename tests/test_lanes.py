@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickpulse.operators.health import MissingOutputError
+from clickpulse.operators import affinity
 from clickpulse.operators.affinity import viewed_together
 from clickpulse.plans import behaviour_jobs, event_reports, lanes
 from clickpulse.schemas import RAW_EVENTS_SCHEMA
@@ -73,3 +74,11 @@ def test_a_rerun_of_the_batch_lane_leaves_the_same_tables(spark, sf001, scratch)
 def test_a_batch_lane_without_valid_events_leaves_no_facts(spark, scratch):
     write_event_csv(spark.createDataFrame([(1, "f", *[None] * 9)], RAW_EVENTS_SCHEMA), f"{scratch}/export")
     assert lanes.batch_lane(spark, f"{scratch}/export", f"{scratch}/out").collect() == []
+
+
+def test_pairs_of_products_are_dealt_out_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(affinity, "TASK_PAIRS", 100)
+    views = spark.createDataFrame([(f"s{i % 5}", i) for i in range(100)], "user_session string, product_id long")
+    found = viewed_together(views, k=3)
+    assert found.count() == 300  # each of the 5 sessions has 400 pairs
+    assert ", 21), REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
