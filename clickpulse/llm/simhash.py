@@ -6,14 +6,14 @@ get fingerprints that differ in few bits.
 
 To find those, fingerprints are cut into blocks of bits. If two differ in no
 more than ``RADIUS`` bits, at least two blocks are equal. So one table is made
-for every two blocks, ordered by them, and only fingerprints that are
-neighbours in a table are compared.
+for every block but the last, with an entry for each of its values. A task
+orders an entry by each later block, and compares only fingerprints that are
+equal in that one too.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +35,8 @@ PART = 1 << 17
 
 SAMPLE = 64
 
+_BLOCK_BITS = 13
+
 # Distinct words whose votes are counted at a time.
 VOTERS = 1 << 12
 
@@ -124,17 +126,25 @@ def _whole_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
 
 
 def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Near fingerprints (a, b) of each entry."""
+    """Near fingerprints (a, b) of each entry, by every later block that they share."""
     for rows in _whole_entries(batches):
-        starts = np.flatnonzero(np.diff(rows[:, 0], prepend=rows[:1, 0] - 1))
-        sizes = np.diff(starts, append=len(rows))
-        nodes, prints = rows[:, 1], np.ascontiguousarray(rows[:, 2:]).view(np.uint64)
-        pairs = starts[sizes == 2]
-        pairs = pairs[_near(prints[pairs], prints[pairs + 1])]
-        found = [np.column_stack([nodes[pairs], nodes[pairs + 1]])]
-        for start, size in zip(starts[sizes > 2].tolist(), sizes[sizes > 2].tolist()):
-            joined = np.array(list(_joined(prints[start : start + size])), dtype=np.int64).reshape(-1, 2)
-            found.append(nodes[start + joined])
+        tables = rows[:, 0] >> (32 + _BLOCK_BITS)
+        entries = np.cumsum(np.diff(rows[:, 0], prepend=rows[:1, 0]) != 0).astype(np.uint64)
+        found = [np.zeros((0, 2), dtype=np.int64)]
+        for later, (half, first, bits) in enumerate(BLOCKS):
+            own = tables < later
+            prints = np.ascontiguousarray(rows[own, 2:]).view(np.uint64)
+            shared = entries[own] << np.uint64(_BLOCK_BITS) | prints[:, half] >> np.uint64(first) & np.uint64((1 << bits) - 1)
+            order = np.argsort(shared)
+            shared, nodes, prints = shared[order], rows[own, 1][order], prints[order]
+            starts = np.flatnonzero(np.concatenate([[True], shared[1:] != shared[:-1]])[: len(shared)])
+            sizes = np.diff(starts, append=len(shared))
+            pairs = starts[sizes == 2]
+            pairs = pairs[_near(prints[pairs], prints[pairs + 1])]
+            found.append(np.column_stack([nodes[pairs], nodes[pairs + 1]]))
+            for start, size in zip(starts[sizes > 2].tolist(), sizes[sizes > 2].tolist()):
+                joined = np.array(list(_joined(prints[start : start + size])), dtype=np.int64).reshape(-1, 2)
+                found.append(nodes[start + joined])
         a, b = np.concatenate(found).T
         yield pa.RecordBatch.from_pydict({"a": pa.array(a), "b": pa.array(b)})
 
@@ -153,10 +163,7 @@ def near_fingerprints(prints: DataFrame) -> DataFrame:
     def block(half: int, first: int, bits: int) -> Column:
         return F.shiftrightunsigned(F.get("fingerprint", F.lit(half)), first).bitwiseAND((1 << bits) - 1)
 
-    blocks = [block(*b) for b in BLOCKS]
-    entries = F.array(*[
-        F.lit(table << 26) + F.shiftleft(blocks[i], 13) + blocks[j] for table, (i, j) in enumerate(combinations(range(len(BLOCKS)), 2))
-    ])
+    entries = F.array(*[F.lit(table << _BLOCK_BITS) + block(*b) for table, b in enumerate(BLOCKS[:-1])])
     halves = [F.get("fingerprint", F.lit(half)).alias(name) for half, name in enumerate(("high", "low"))]
     rows = prints.select("node", *halves, F.explode(entries).alias("entry"))
     sampled = rows.where(F.pmod(F.xxhash64("node"), F.lit(SAMPLE)) == 0).groupBy("entry").count()

@@ -1,6 +1,7 @@
 """Fingerprints, and the search for near ones against a comparison of all pairs."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from clickpulse.llm import simhash
@@ -59,3 +60,9 @@ def test_texts(spark):
 
 def test_no_fingerprints(spark):
     assert near_duplicate_classes(spark.createDataFrame([], "doc_id long, fingerprint array<long>")).isEmpty()
+
+
+def test_a_fingerprint_is_sent_once_for_each_table(spark, prints, monkeypatch):
+    monkeypatch.setattr(simhash, "_links", lambda batches: (pa.record_batch({"a": b.column("entry"), "b": b.column("node")}) for b in batches))
+    rows = spark.createDataFrame(prints, "node long, fingerprint array<long>")
+    assert simhash.near_fingerprints(rows).count() == len(prints) * (len(simhash.BLOCKS) - 1)
