@@ -272,3 +272,14 @@ def test_a_topic_of_many_files_is_curated_whole(spark, scratch):
 def test_sessions_of_a_topic_of_many_files(spark, scratch):
     offsets = _topic_folder(spark, scratch)
     assert [r.events for r in streams.stream_session_windows(spark, scratch).collect()] == [len(offsets)]
+
+
+def test_progress_shows_invalid_records(spark, scratch):
+    # Made-up records, one of them broken.
+    records = _records(0, TRACE[0]) + [(None, b"<broken>", "t", 0, 99, None, 0)]
+    with utc(spark):
+        spark.createDataFrame(records, TOPIC_SCHEMA).write.parquet(f"{scratch}/src")
+        stream = event_stream_source(spark, path=f"{scratch}/src", starting_offsets=EARLIEST)
+        query = kpi_stream.start_kpi_stream(spark, stream, f"{scratch}/log", f"{scratch}/ckpt", query_name="invalid", available_now=True)
+        query.awaitTermination()
+    assert [p["observedMetrics"]["records"]["invalid"] for p in query.recentProgress if p["numInputRows"]] == [1]
